@@ -72,3 +72,12 @@ def count_rows(df: DataFrame, alias: str = "n_rows") -> DataFrame:
 def count_distinct(df: DataFrame, column: str = "movie_id", alias: str = "n_movies") -> DataFrame:
     """One row holding the exact number of distinct non-null values of ``column``."""
     return df.agg(F.count_distinct(column).alias(alias))
+
+
+# DuckDB SQL stating the same results over a table named ratings.
+COUNT_BY_MOVIE_SQL = "SELECT movie_id, count(*) AS n_ratings FROM ratings GROUP BY movie_id ORDER BY n_ratings DESC, movie_id"
+MAX_BY_MOVIE_SQL = "SELECT movie_id, max(rating) AS max_rating FROM ratings GROUP BY movie_id"
+AVG_BY_MOVIE_SQL = "SELECT movie_id, avg(rating) AS avg_rating, count(*) AS n_ratings FROM ratings GROUP BY movie_id"
+COLLECT_BY_MOVIE_SQL = "SELECT movie_id, list(rating ORDER BY rating) AS ratings FROM ratings GROUP BY movie_id"
+COUNT_ROWS_SQL = "SELECT count(*) AS n_rows FROM ratings"
+COUNT_DISTINCT_MOVIES_SQL = "SELECT count(DISTINCT movie_id) AS n_movies FROM ratings"

@@ -58,3 +58,17 @@ def filter_month(ratings: DataFrame, month: int = 12, tz: str = "UTC") -> DataFr
     A time of 0 has no month and never matches.
     """
     return ratings.where(epoch_to_month("ts", tz) == F.lit(int(month)))
+
+
+# DuckDB SQL stating the same results with the default parameters.
+FILTER_GENRE_SQL = "SELECT movie_id, title, genres FROM movies WHERE contains(genres, 'Comedy')"
+FILTER_RECORD_TEXT_SQL = """
+SELECT movie_id, title, genres FROM movies
+WHERE contains(CAST(movie_id AS VARCHAR) || '::' || coalesce(title, '') || '::' || coalesce(genres, ''), 'Comedy')
+"""
+FILTER_MIN_RATING_SQL = "SELECT user_id, movie_id, rating, ts FROM ratings WHERE rating >= 3.0"
+FILTER_HAVING_MAX_SQL = "SELECT movie_id, max(rating) AS max_rating FROM ratings GROUP BY movie_id HAVING max(rating) >= 3.0"
+FILTER_MONTH_SQL = """
+SELECT user_id, movie_id, rating, ts FROM ratings
+WHERE ts <> 0 AND month(timezone('UTC', to_timestamp(ts))) = 12
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.text import NO_GENRES, RELEASE_YEAR_PATTERN, release_year
 from reelstats.operators.aggregates import rating_totals
+from reelstats.sources.text import LOAD_MOVIES_SQL
 
 CATALOG_CHECKS = [
     "repeated_id",
@@ -159,3 +160,9 @@ REPEATED_RATING_LINES_SQL = """
 SELECT line, count(*) AS n_copies, min(line_id) AS first_line_id, max(line_id) AS last_line_id
 FROM rating_lines GROUP BY line HAVING count(*) >= 2
 """
+CATALOG_LATEST_FROM_LINES_SQL = f"""
+WITH loaded AS ({LOAD_MOVIES_SQL})
+SELECT movie_id, arg_max(title, line_id) AS title, arg_max(genres, line_id) AS genres,
+       max(line_id) AS line_id, CAST(count(*) AS INTEGER) AS n_lines
+FROM loaded GROUP BY movie_id
+"""

@@ -18,8 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats import schemas
-from reelstats.plans.genres import genre_count_rated
+from reelstats.plans.genres import GENRE_COUNT_RATED_RECORD_SQL, GENRE_COUNT_RATED_SQL, genre_count_rated
 from reelstats.plans.rankings import (
+    MOST_RATED_IN_MONTH_SQL,
+    MOST_RATED_SQL,
+    TOP_RATED_IN_MONTH_RECORD_SQL,
+    TOP_RATED_IN_MONTH_SQL,
     by_average_then_title,
     by_count_then_title,
     most_rated,
@@ -28,12 +32,24 @@ from reelstats.plans.rankings import (
 )
 from reelstats.sinks.reports import (
     id_count_title_lines,
+    id_count_title_lines_sql,
     sentence_lines,
+    sentence_lines_sql,
     title_average_lines,
+    title_average_lines_sql,
     title_lines,
+    title_lines_sql,
     write_reports,
 )
-from reelstats.sources.text import MOVIE_COLUMNS, RATING_COLUMNS, load_drop, parse_movie_lines, parse_rating_lines
+from reelstats.sources.text import (
+    LOAD_MOVIES_SQL,
+    LOAD_RATINGS_SQL,
+    MOVIE_COLUMNS,
+    RATING_COLUMNS,
+    load_drop,
+    parse_movie_lines,
+    parse_rating_lines,
+)
 
 
 def load_drops(
@@ -114,3 +130,36 @@ def tuple_report_job(
 def report_lines(result: DataFrame) -> DataFrame:
     """Report lines in reading order."""
     return result.orderBy("report", "line_no").select("report", F.col("line_no").cast("int"), "text")
+
+
+# DuckDB SQL stating the same report lines. The typed tables are named ratings and
+# movies; the job forms rebind those names to the loaded drops.
+_REPORT_ORDER = "n_ratings DESC, movie_id, title NULLS FIRST"
+_AVERAGE_ORDER = "avg_rating DESC, movie_id, title NULLS FIRST"
+
+
+def _title_reports_sql() -> str:
+    parts = [
+        ("most_rated", title_lines_sql(MOST_RATED_SQL, _REPORT_ORDER)),
+        ("comedies", sentence_lines_sql(GENRE_COUNT_RATED_SQL)),
+        ("romances", title_lines_sql(TOP_RATED_IN_MONTH_SQL, _AVERAGE_ORDER)),
+        ("most_rated_december", title_lines_sql(MOST_RATED_IN_MONTH_SQL, _REPORT_ORDER)),
+    ]
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS report, line_no, text FROM ({sql})" for name, sql in parts)
+
+
+def _tuple_reports_sql() -> str:
+    parts = [
+        ("most_rated", id_count_title_lines_sql(MOST_RATED_SQL, _REPORT_ORDER)),
+        ("comedies", sentence_lines_sql(GENRE_COUNT_RATED_RECORD_SQL)),
+        ("romances", title_average_lines_sql(f"{TOP_RATED_IN_MONTH_RECORD_SQL} LIMIT 10", _AVERAGE_ORDER)),
+    ]
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS report, line_no, text FROM ({sql})" for name, sql in parts)
+
+
+_LOADED_TABLES = f"""
+WITH ratings AS ({LOAD_RATINGS_SQL}), movies AS ({LOAD_MOVIES_SQL})
+"""
+REPORTS_FROM_TABLES_SQL = _title_reports_sql()
+TITLE_REPORT_JOB_SQL = _LOADED_TABLES + "SELECT * FROM (" + _title_reports_sql() + ")"
+TUPLE_REPORT_JOB_SQL = _LOADED_TABLES + "SELECT * FROM (" + _tuple_reports_sql() + ")"

@@ -444,3 +444,11 @@ def ingest_rating_lines_stream(spark: SparkSession, folder: str) -> DataFrame:
         q.awaitTermination()
     typed, _ = rating_streams.read_ingested(spark, f"{out}/result")
     return typed
+
+
+# DuckDB SQL stating the report queries over tables named ratings and movies.
+SINK_TITLES_SQL = reports.title_lines_sql(rankings.MOST_RATED_SQL, "n_ratings DESC, movie_id, title NULLS FIRST")
+SINK_TUPLE_REPORT_SQL = reports.id_count_title_lines_sql(
+    rankings.MOST_RATED_SQL, "n_ratings DESC, movie_id, title NULLS FIRST"
+)
+SINK_COUNT_SENTENCE_SQL = reports.sentence_lines_sql(genres.GENRE_COUNT_RATED_SQL)

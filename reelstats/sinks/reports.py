@@ -71,3 +71,37 @@ def write_reports(spark: SparkSession, reports: dict[str, DataFrame], out_dir: s
         back = read_report(spark, path).select(F.lit(name).alias("report"), "line_no", "text")
         result = back if result is None else result.unionByName(back)
     return result
+
+
+def title_lines_sql(ranked_sql: str, order: str) -> str:
+    """DuckDB SQL of :func:`title_lines` over a ranked result given as SQL."""
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS line_no, coalesce(title, '') AS text
+FROM ({ranked_sql})
+"""
+
+
+def id_count_title_lines_sql(ranked_sql: str, order: str) -> str:
+    """DuckDB SQL of :func:`id_count_title_lines`."""
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS line_no,
+       '(' || CAST(movie_id AS VARCHAR) || ',(' || CAST(n_ratings AS VARCHAR) || ',' || coalesce(title, '') || '))' AS text
+FROM ({ranked_sql})
+"""
+
+
+def title_average_lines_sql(ranked_sql: str, order: str) -> str:
+    """DuckDB SQL of :func:`title_average_lines`."""
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS line_no,
+       '(' || coalesce(title, '') || ',' || CAST(CAST(avg_rating AS FLOAT) AS VARCHAR) || ')' AS text
+FROM ({ranked_sql})
+"""
+
+
+def sentence_lines_sql(count_sql: str, noun: str = "comedies", threshold: str = "3") -> str:
+    """DuckDB SQL of :func:`sentence_lines`."""
+    return f"""
+SELECT 1 AS line_no, CAST(n_movies AS VARCHAR) || ' {noun} were rated with {threshold} or more points.' AS text
+FROM ({count_sql})
+"""
