@@ -31,11 +31,11 @@ def _movies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _rating_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.read_lines(spark, f"{folder}/rating_lines.parquet")
+    return text.spread_lines(tables.read_lines(spark, f"{folder}/rating_lines.parquet"))
 
 
 def _movie_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.read_lines(spark, f"{folder}/movie_lines.parquet")
+    return text.spread_lines(tables.read_lines(spark, f"{folder}/movie_lines.parquet"))
 
 
 def _ratings_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from reelstats.sources.text import (
     ratings_from_lines,
     ratings_from_lines_strict,
     read_text_lines,
+    spread_lines,
     write_text_lines,
 )
 
@@ -35,5 +36,6 @@ __all__ = [
     "read_table",
     "read_table_stream",
     "read_text_lines",
+    "spread_lines",
     "write_text_lines",
 ]

@@ -58,11 +58,36 @@ def write_text_lines(lines: DataFrame, path: str, mode: str = "errorifexists", o
     lines.orderBy(order_by).select("line").write.mode(mode).text(path)
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread a drop read from fewer splits than the session has cores.
+
+    Parsing is CPU-bound, so a drop stored as one large file would otherwise be
+    parsed by one task. Lines are hash-partitioned by line_id, which is
+    deterministic on recomputation. A drop of many splits is left as it is.
+    """
+    target = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < target:
+        return lines.repartition(target, "line_id")
+    return lines
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Each line with its ``::`` fields as ``_f``.
+
+    The split is produced by a one-element generator so that it is computed
+    once per line: Catalyst would otherwise substitute it into every field test
+    of the validity filter and every typed column.
+    """
+    return lines.select(
+        "line_id", "line", F.explode(F.array(split_fields(strip_one_cr("line")))).alias("_f")
+    )
+
+
 def parse_rating_lines(lines: DataFrame, tz: str = "UTC") -> DataFrame:
     """Every line with its parsed fields and an ``is_valid`` flag."""
-    fields = split_fields(strip_one_cr("line"))
+    fields = F.col("_f")
     ts = parse_integer(field(fields, 3))
-    parsed = lines.select(
+    parsed = _with_fields(lines).select(
         "line_id",
         "line",
         F.size(fields).alias("_n_fields"),
@@ -91,10 +116,10 @@ def parse_rating_lines(lines: DataFrame, tz: str = "UTC") -> DataFrame:
 
 def parse_movie_lines(lines: DataFrame) -> DataFrame:
     """Every line with its parsed fields and an ``is_valid`` flag."""
-    fields = split_fields(strip_one_cr("line"))
+    fields = F.col("_f")
     movie_id = parse_integer(field(fields, 0))
     is_valid = (F.size(fields) >= 3) & movie_id.isNotNull()
-    return lines.select(
+    return _with_fields(lines).select(
         "line_id",
         "line",
         movie_id.alias("movie_id"),
