@@ -14,7 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats import schemas
+from reelstats.functions.text import split_fields as split_line
+from reelstats.functions.text import strip_one_cr
 from reelstats.operators import aggregates, filters
+from reelstats.operators.joins import attach_catalog
+from reelstats.operators.ranking import top_k as take_top
 from reelstats.plans import catalog, genres, history, jobs, profiles, rankings, storage
 from reelstats.session import fresh_dir
 from reelstats.sinks import reports
@@ -452,3 +456,94 @@ SINK_TUPLE_REPORT_SQL = reports.id_count_title_lines_sql(
     rankings.MOST_RATED_SQL, "n_ratings DESC, movie_id, title NULLS FIRST"
 )
 SINK_COUNT_SENTENCE_SQL = reports.sentence_lines_sql(genres.GENRE_COUNT_RATED_SQL)
+
+
+# ---------------------------------------------------------------- single operators
+# Each building block on its own over the whole tables, for checking it in isolation.
+
+
+def split_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rating line's ``::`` fields after one trailing carriage return is dropped."""
+    return _rating_lines(spark, folder).select("line_id", split_line(strip_one_cr("line")).alias("fields"))
+
+
+def cast_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rating line's fields as numbers, null where a field does not parse."""
+    return text.parse_rating_lines(_rating_lines(spark, folder)).select("line_id", "user_id", "movie_id", "rating", "ts")
+
+
+def epoch_to_datetime(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.rating_local_time(_ratings(spark, folder)).select("movie_id", "ts", "local_time")
+
+
+def epoch_to_date(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.rating_local_time(_ratings(spark, folder)).select("movie_id", "ts", "local_date")
+
+
+def epoch_to_month(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.rating_local_time(_ratings(spark, folder)).select("movie_id", "ts", "month")
+
+
+def string_contains(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows whose title contains "Comedy" (literal, case-sensitive)."""
+    return _movies(spark, folder).where(F.col("title").contains("Comedy"))
+
+
+def format_report_line(spark: SparkSession, folder: str) -> DataFrame:
+    """The 25 most rated movies rendered as ``(movie_id,(n_ratings,title))`` lines."""
+    ranked = rankings.most_rated(_ratings(spark, folder), _movies(spark, folder))
+    return reports.id_count_title_lines(ranked, rankings.by_count_then_title())
+
+
+def project_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The titles of the 25 most rated movies, every other column dropped."""
+    return rankings.most_rated(_ratings(spark, folder), _movies(spark, folder)).select("title")
+
+
+def join_topk_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """The 25 most rated ids joined to their catalog rows (a broadcast of the 25 rows)."""
+    counts = aggregates.count_by_movie(_ratings(spark, folder))
+    return attach_catalog(take_top(counts, rankings.by_count(), 25), _movies(spark, folder)).select(
+        "movie_id", "n_ratings", "title"
+    )
+
+
+def join_genre_aggregate(spark: SparkSession, folder: str) -> DataFrame:
+    """Romance catalog rows joined one to one with their December averages."""
+    ratings, movies = _ratings(spark, folder), _movies(spark, folder)
+    averages = aggregates.avg_by_movie(filters.filter_month(ratings, 12)).select("movie_id", "avg_rating")
+    return filters.filter_genre(movies, "Romance").join(averages, "movie_id").select("movie_id", "title", "avg_rating")
+
+
+def sort_desc(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-movie rating counts sorted by count descending, then id."""
+    return aggregates.count_by_movie(_ratings(spark, folder)).orderBy(*rankings.by_count())
+
+
+def limit_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 25 rows of the sorted per-movie counts."""
+    return sort_desc(spark, folder).limit(25)
+
+
+def top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 movies with the highest average rating over all ratings, ties to the smaller id."""
+    stats = aggregates.avg_by_movie(_ratings(spark, folder))
+    return take_top(stats, [F.desc("avg_rating"), F.asc("movie_id")], 10)
+
+
+SPLIT_FIELDS_SQL = "SELECT line_id, string_split(regexp_replace(line, '\\r$', ''), '::') AS fields FROM rating_lines"
+CAST_NUMERIC_SQL = text.PARSED_RATING_LINES_SQL + "SELECT line_id, user_id, movie_id, rating, ts FROM v"
+EPOCH_TO_DATETIME_SQL = f"SELECT movie_id, ts, local_time FROM ({profiles.RATING_LOCAL_TIME_SQL})"
+EPOCH_TO_DATE_SQL = f"SELECT movie_id, ts, local_date FROM ({profiles.RATING_LOCAL_TIME_SQL})"
+EPOCH_TO_MONTH_SQL = f"SELECT movie_id, ts, month FROM ({profiles.RATING_LOCAL_TIME_SQL})"
+STRING_CONTAINS_SQL = "SELECT movie_id, title, genres FROM movies WHERE contains(title, 'Comedy')"
+FORMAT_REPORT_LINE_SQL = SINK_TUPLE_REPORT_SQL
+PROJECT_COLUMNS_SQL = f"SELECT title FROM ({rankings.MOST_RATED_SQL})"
+JOIN_TOPK_TITLES_SQL = f"SELECT movie_id, n_ratings, title FROM ({rankings.MOST_RATED_SQL})"
+JOIN_GENRE_AGGREGATE_SQL = rankings.TOP_RATED_IN_MONTH_ALL_SQL
+SORT_DESC_SQL = aggregates.COUNT_BY_MOVIE_SQL
+LIMIT_ROWS_SQL = "SELECT movie_id, count(*) AS n_ratings FROM ratings GROUP BY movie_id ORDER BY n_ratings DESC, movie_id LIMIT 25"
+TOP_K_SQL = """
+SELECT movie_id, avg(rating) AS avg_rating, count(*) AS n_ratings FROM ratings GROUP BY movie_id
+ORDER BY avg_rating DESC, movie_id LIMIT 10
+"""

@@ -203,7 +203,7 @@ def _int_sql(x: str) -> str:
     return f"CASE WHEN regexp_matches(trim({x}, {_BLANKS}), {_INT}) THEN TRY_CAST(trim({x}, {_BLANKS}) AS BIGINT) END"
 
 
-_PARSED_RATING_LINES_SQL = f"""
+PARSED_RATING_LINES_SQL = f"""
 WITH s AS (SELECT line_id, line, string_split(regexp_replace(line, '\\r$', ''), '::') AS f FROM rating_lines),
 p AS (
   SELECT line_id, line, len(f) AS n,
@@ -219,12 +219,12 @@ v AS (
   SELECT *, CASE WHEN ts_raw > -100000000000 AND ts_raw < 100000000000 THEN ts_raw END AS ts FROM p
 )
 """
-LOAD_RATINGS_SQL = _PARSED_RATING_LINES_SQL + """
+LOAD_RATINGS_SQL = PARSED_RATING_LINES_SQL + """
 SELECT line_id, user_id, movie_id, rating, ts,
        CASE WHEN ts <> 0 THEN CAST(month(timezone('UTC', to_timestamp(ts))) AS INTEGER) END AS month
 FROM v WHERE n >= 4 AND movie_id IS NOT NULL AND rating IS NOT NULL AND ts IS NOT NULL
 """
-QUARANTINE_RATING_LINES_SQL = _PARSED_RATING_LINES_SQL + """
+QUARANTINE_RATING_LINES_SQL = PARSED_RATING_LINES_SQL + """
 SELECT line_id, line FROM v
 WHERE NOT (n >= 4 AND movie_id IS NOT NULL AND rating IS NOT NULL AND ts IS NOT NULL)
 """
