@@ -60,17 +60,18 @@ def hot_keys(facts: DataFrame, key: str, share: float = HOT_KEY_SHARE, limit: in
     counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).first()[0] or 0
     top = counts.orderBy(F.desc("_n")).limit(limit).collect()
-    return [r[key] for r in top if r["_n"] > total * share]
+    return [r[key] for r in top if r[key] is not None and r["_n"] > total * share]
 
 
 def skew_safe_join(
     facts: DataFrame,
     dims: DataFrame,
     key: str,
+    how: str = "inner",
     broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
     salt_buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
-    """Inner equi-join of a large fact table to a dimension table on ``key``.
+    """Equi-join (``inner`` or ``left``) of a large fact table to a dimension table on ``key``.
 
     When the measured dimension fits under ``broadcast_limit_bytes`` it is
     broadcast and the facts never shuffle. Otherwise the keys holding a large
@@ -78,12 +79,14 @@ def skew_safe_join(
     ``salt_buckets`` salts by a hash of the whole row, and their dimension rows
     are copied once per salt; all other keys join on salt 0.
     """
+    if how not in ("inner", "left"):
+        raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     _, size = estimated_bytes(dims)
     if size <= broadcast_limit_bytes:
-        return facts.join(F.broadcast(dims), key, "inner")
+        return facts.join(F.broadcast(dims), key, how)
     hot = hot_keys(facts, key)
     if not hot:
-        return facts.join(dims, key, "inner")
+        return facts.join(dims, key, how)
     is_hot = F.col(key).isin(hot)
     salted_facts = facts.withColumn(
         "_salt", F.when(is_hot, F.pmod(F.xxhash64(*facts.columns), F.lit(salt_buckets))).otherwise(0)
@@ -92,4 +95,4 @@ def skew_safe_join(
         "_salt",
         F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))),
     )
-    return salted_facts.join(salted_dims, [key, "_salt"], "inner").drop("_salt")
+    return salted_facts.join(salted_dims, [key, "_salt"], how).drop("_salt")

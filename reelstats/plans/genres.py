@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.functions.text import genre_names
 from reelstats.functions.time import epoch_to_month
 from reelstats.operators.aggregates import avg_by_movie, count_by_movie, count_rows, max_by_movie, rating_totals
 from reelstats.operators.filters import filter_catalog, filter_min_rating, filter_month
@@ -174,22 +175,23 @@ def genre_month_cube(ratings: DataFrame, movies: DataFrame, tz: str = "UTC") ->
 def user_genre_preferences(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user and genre name: n_ratings, avg_rating and share of the user's catalogued ratings.
 
-    Ratings of known users are reduced to (user, movie) totals first; their join
-    with genre membership goes through ``skew_safe_join`` because the hot movie
-    is rated by most users.
+    Ratings of known users are reduced to (user, movie) totals and joined once,
+    through ``skew_safe_join`` (the hot movie is rated by most users), to one
+    row per catalogued movie holding its genre names, possibly none. The same
+    joined rows give the per-genre totals (after exploding the names) and each
+    user's catalogued total.
     """
     per = rating_totals(ratings.where(F.col("user_id").isNotNull()), "user_id", "movie_id")
-    genres = movie_genres(movies)
+    names = movies.select("movie_id", F.explode_outer(genre_names("genres")).alias("genre")).groupBy(
+        "movie_id"
+    ).agg(F.collect_set("genre").alias("genres"))
+    joined = skew_safe_join(per, names, "movie_id")
     by_genre = (
-        skew_safe_join(per, genres, "movie_id")
+        joined.select("user_id", F.explode("genres").alias("genre"), "n_ratings", "rating_sum")
         .groupBy("user_id", "genre")
         .agg(F.sum("n_ratings").alias("n_ratings"), F.sum("rating_sum").alias("rating_sum"))
     )
-    catalogued = (
-        per.join(ids_with(movies), "movie_id", "left_semi")
-        .groupBy("user_id")
-        .agg(F.sum("n_ratings").alias("_user_total"))
-    )
+    catalogued = joined.groupBy("user_id").agg(F.sum("n_ratings").alias("_user_total"))
     return by_genre.join(catalogued, "user_id", "inner").select(
         "user_id",
         "genre",

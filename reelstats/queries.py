@@ -19,7 +19,7 @@ from reelstats.functions.text import strip_one_cr
 from reelstats.operators import aggregates, filters
 from reelstats.operators.joins import attach_catalog
 from reelstats.operators.ranking import top_k as take_top
-from reelstats.plans import catalog, genres, history, jobs, profiles, rankings, storage
+from reelstats.plans import catalog, genres, history, jobs, prediction, profiles, rankings, storage, taste
 from reelstats.session import fresh_dir
 from reelstats.sinks import reports
 from reelstats.sources import tables, text
@@ -404,6 +404,16 @@ def tuple_report_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def rating_prediction_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the bias model on the ratings before the 80% time quantile; report its error after it."""
+    return prediction.evaluate(_ratings(spark, folder), _movies(spark, folder))
+
+
+def user_taste_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Known users grouped into 8 taste clusters by their genre preferences."""
+    return taste.taste_clusters(_ratings(spark, folder), _movies(spark, folder))
+
+
 # ---------------------------------------------------------------- streams
 
 
