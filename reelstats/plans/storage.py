@@ -21,14 +21,15 @@ PARTITIONED_RATINGS = T.StructType(
 def write_ratings_by_month(ratings: DataFrame, path: str, tz: str = "UTC") -> None:
     """Store ratings partitioned by the year and month of their time (null for 0).
 
-    Rerunning replaces the whole table. Rows are sorted by partition inside each
-    task instead of shuffled by month, so a busy month is written by every task
-    that holds some of it rather than by one.
+    Rerunning replaces the whole table. Rows are range-partitioned on (year,
+    month, ts) before the write: each task then holds a contiguous stretch of
+    time and writes one or two month folders, and a busy month is split over as
+    many tasks as its size needs instead of landing in one.
     """
     (
         ratings.withColumn("year", epoch_to_year("ts", tz))
         .withColumn("month", epoch_to_month("ts", tz))
-        .sortWithinPartitions("year", "month")
+        .repartitionByRange("year", "month", "ts")
         .write.mode("overwrite")
         .partitionBy("year", "month")
         .parquet(path)
