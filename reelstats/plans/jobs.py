@@ -49,6 +49,7 @@ from reelstats.sources.text import (
     load_drop,
     parse_movie_lines,
     parse_rating_lines,
+    read_loaded,
 )
 
 
@@ -60,11 +61,11 @@ def load_drops(
     tz: str = "UTC",
     mode: str = "errorifexists",
 ) -> tuple[DataFrame, DataFrame]:
-    """Parse both drops into typed tables and quarantines under ``out_dir``; return the typed tables."""
-    load_drop(parse_rating_lines(rating_lines, tz), RATING_COLUMNS, f"{out_dir}/ratings", f"{out_dir}/ratings_quarantine", mode)
-    load_drop(parse_movie_lines(movie_lines), MOVIE_COLUMNS, f"{out_dir}/movies", f"{out_dir}/movies_quarantine", mode)
-    ratings = spark.read.schema(schemas.LOADED_RATINGS).parquet(f"{out_dir}/ratings")
-    movies = spark.read.schema(schemas.LOADED_MOVIES).parquet(f"{out_dir}/movies")
+    """Parse both drops into typed tables with their quarantines under ``out_dir``; return the typed tables."""
+    load_drop(parse_rating_lines(rating_lines, tz), RATING_COLUMNS, f"{out_dir}/ratings", mode)
+    load_drop(parse_movie_lines(movie_lines), MOVIE_COLUMNS, f"{out_dir}/movies", mode)
+    ratings = read_loaded(spark, f"{out_dir}/ratings", schemas.LOADED_RATINGS)
+    movies = read_loaded(spark, f"{out_dir}/movies", schemas.LOADED_MOVIES)
     return ratings, movies
 
 

@@ -300,9 +300,8 @@ def current_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def load_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the ratings drop into a typed table and a quarantine; return the typed table."""
     out = fresh_dir(spark, "load_ratings")
-    parsed = text.parse_rating_lines(_rating_lines(spark, folder))
-    text.load_drop(parsed, text.RATING_COLUMNS, f"{out}/ratings", f"{out}/quarantine")
-    return spark.read.schema(schemas.LOADED_RATINGS).parquet(f"{out}/ratings")
+    text.load_drop(text.parse_rating_lines(_rating_lines(spark, folder)), text.RATING_COLUMNS, out)
+    return text.read_loaded(spark, out, schemas.LOADED_RATINGS)
 
 
 def load_ratings_strict(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,9 +316,8 @@ def quarantine_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
 def load_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the catalog drop into a typed table and a quarantine; return the typed table."""
     out = fresh_dir(spark, "load_movies")
-    parsed = text.parse_movie_lines(_movie_lines(spark, folder))
-    text.load_drop(parsed, text.MOVIE_COLUMNS, f"{out}/movies", f"{out}/quarantine")
-    return spark.read.schema(schemas.LOADED_MOVIES).parquet(f"{out}/movies")
+    text.load_drop(text.parse_movie_lines(_movie_lines(spark, folder)), text.MOVIE_COLUMNS, out)
+    return text.read_loaded(spark, out, schemas.LOADED_MOVIES)
 
 
 def load_movies_strict(spark: SparkSession, folder: str) -> DataFrame:

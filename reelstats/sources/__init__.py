@@ -13,6 +13,8 @@ from reelstats.sources.text import (
     quarantined_rating_lines,
     ratings_from_lines,
     ratings_from_lines_strict,
+    read_loaded,
+    read_quarantine,
     read_text_lines,
     spread_lines,
     write_text_lines,
@@ -31,7 +33,9 @@ __all__ = [
     "ratings_from_lines",
     "ratings_from_lines_strict",
     "read_lines",
+    "read_loaded",
     "read_movies",
+    "read_quarantine",
     "read_ratings",
     "read_table",
     "read_table_stream",

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelstats.functions.text import (
     MAX_EPOCH_SECONDS,
@@ -181,16 +182,44 @@ def movies_from_lines_strict(lines: DataFrame) -> DataFrame:
     return valid_rows(parsed, MOVIE_COLUMNS)
 
 
-def load_drop(
-    parsed: DataFrame,
-    columns: list[str],
-    table_path: str,
-    quarantine_path: str,
-    mode: str = "errorifexists",
-) -> None:
-    """Write the typed rows and the quarantined lines of a parsed drop as Parquet tables."""
-    valid_rows(parsed, columns).write.mode(mode).parquet(table_path)
-    malformed_lines(parsed).write.mode(mode).parquet(quarantine_path)
+def load_drop(parsed: DataFrame, columns: list[str], path: str, mode: str = "errorifexists") -> None:
+    """Write a parsed drop in one pass: typed rows and quarantined lines side by side.
+
+    The typed rows land in ``path/status=valid`` and the malformed lines, as
+    (line_id, line), in ``path/status=malformed``: one scan and one parse of the
+    drop feed both, and each is read alone by partition pruning
+    (:func:`read_loaded`, :func:`read_quarantine`).
+    """
+    ok = F.col("is_valid")
+    typed = [F.col(c) if c == "line_id" else F.when(ok, F.col(c)).alias(c) for c in columns]
+    (
+        parsed.select(
+            *typed,
+            F.when(~ok, F.col("line")).alias("line"),
+            F.when(ok, F.lit("valid")).otherwise(F.lit("malformed")).alias("status"),
+        )
+        .write.mode(mode)
+        .partitionBy("status")
+        .parquet(path)
+    )
+
+
+def _loaded_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    full = T.StructType(
+        schema.fields
+        + [T.StructField("line", T.StringType()), T.StructField("status", T.StringType())]
+    )
+    return spark.read.schema(full).parquet(path)
+
+
+def read_loaded(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The typed rows of a drop written by :func:`load_drop`."""
+    return _loaded_table(spark, path, schema).where(F.col("status") == "valid").select(*schema.fieldNames())
+
+
+def read_quarantine(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The quarantined lines (line_id, line) of a drop written by :func:`load_drop`."""
+    return _loaded_table(spark, path, schema).where(F.col("status") == "malformed").select(*QUARANTINE_COLUMNS)
 
 
 # DuckDB SQL stating the same loaders over tables named rating_lines and movie_lines.

@@ -8,6 +8,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from reelstats import schemas
 from reelstats.plans import storage
 from reelstats.sources import text
 from tests.conftest import scratch_dir
@@ -155,3 +156,17 @@ def test_read_text_lines_numbers_in_order(spark):
     loaded = text.ratings_from_lines(text.read_text_lines(spark, out)).orderBy("line_id")
     assert [r["user_id"] for r in loaded.collect()] == [3, 1, 2]
     assert loaded.where(F.col("line_id").isNull()).count() == 0
+
+
+def test_load_drop_writes_rows_and_quarantine(spark, data_dir):
+    lines = spark.read.parquet(f"{data_dir}/odd/rating_lines.parquet")
+    out = f"{scratch_dir()}/loaded"
+    text.load_drop(text.parse_rating_lines(lines), text.RATING_COLUMNS, out)
+    typed = text.read_loaded(spark, out, schemas.LOADED_RATINGS)
+    bad = text.read_quarantine(spark, out, schemas.LOADED_RATINGS)
+    assert sorted(map(tuple, typed.collect()), key=str) == sorted(
+        map(tuple, text.ratings_from_lines(lines).collect()), key=str
+    )
+    assert sorted(map(tuple, bad.collect())) == sorted(map(tuple, text.quarantined_rating_lines(lines).collect()))
+    with pytest.raises(Exception):
+        text.load_drop(text.parse_rating_lines(lines), text.RATING_COLUMNS, out)
