@@ -166,3 +166,15 @@ def test_float_text_of_average(spark):
     ranked = spark.createDataFrame([("T", 13 / 3), (None, 5.0)], "title string, avg_rating double")
     lines = reports.title_average_lines(ranked, [F.desc("avg_rating")]).orderBy("line_no").collect()
     assert [r["text"] for r in lines] == ["(,5.0)", "(T,4.3333335)"]
+
+
+def test_title_job_refuses_then_rewrites_the_same_reports(spark):
+    out = f"{scratch_dir()}/job"
+    ratings_lines, movie_lines = lines_frame(spark, RATING_LINES), lines_frame(spark, MOVIE_LINES)
+    first = sorted(map(tuple, jobs.title_report_job(spark, ratings_lines, movie_lines, out).collect()))
+    with pytest.raises(Exception):
+        jobs.title_report_job(spark, ratings_lines, movie_lines, out)
+    again = sorted(map(tuple, jobs.title_report_job(spark, ratings_lines, movie_lines, out, mode="overwrite").collect()))
+    assert first == again
+    assert ("comedies", 1, "2 comedies were rated with 3 or more points.") in first
+    assert ("most_rated_december", 1, "Alpha (1995)") in first

@@ -9,6 +9,9 @@ import io
 import pytest
 
 from reelstats import queries as q
+from reelstats.plans import storage
+from reelstats.sources import tables
+from tests.conftest import scratch_dir
 
 
 def plan_of(df) -> str:
@@ -75,3 +78,16 @@ def test_group_limit_before_shuffle(spark, folder, name):
 def test_aggregates_combine_map_side(spark, folder):
     plan = plan_of(q.agg_count_by_movie(spark, folder))
     assert "partial_count" in plan
+
+
+def test_one_month_reads_one_partition(spark, folder):
+    out = f"{scratch_dir()}/by_month"
+    storage.write_ratings_by_month(tables.read_ratings(spark, f"{folder}/ratings.parquet"), out)
+    one = storage.read_ratings_by_month(spark, out, 2010, 12)
+    plan = plan_of(one)
+    assert "PartitionFilters: [isnotnull(year" in plan
+    assert "(month" in plan.split("PartitionFilters:")[1].split("]")[0]
+    assert one.where("year <> 2010 OR month <> 12").count() == 0
+    # Rerunning replaces the table rather than adding to it.
+    storage.write_ratings_by_month(tables.read_ratings(spark, f"{folder}/ratings.parquet"), out)
+    assert storage.read_ratings_by_month(spark, out).count() == tables.read_ratings(spark, f"{folder}/ratings.parquet").count()
