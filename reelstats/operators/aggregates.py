@@ -44,6 +44,16 @@ def mean_of_totals(n="n_ratings", total="rating_sum"):
     return (F.col(total) / F.col(n)).alias("avg_rating")
 
 
+def rating_runs_by_movie(ratings: DataFrame) -> DataFrame:
+    """How many times each movie received each rating value: movie_id, rating, n.
+
+    The run-length form of a movie's ratings. It holds the same information as
+    the sorted list of every rating but its size is bounded by the number of
+    distinct values, however many ratings a movie has.
+    """
+    return ratings.groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("n"))
+
+
 def collect_by_movie(ratings: DataFrame) -> DataFrame:
     """Every rating of each movie as one ascending list: movie_id, ratings.
 
@@ -51,8 +61,10 @@ def collect_by_movie(ratings: DataFrame) -> DataFrame:
     (movie, value) with partial aggregation; the list is then rebuilt from the
     sorted (value, count) runs. Only the runs are shuffled, never a hot movie's
     individual rows, and the list still holds every rating, repeats included.
+    A single list is one row, so it is bounded by Spark's array size
+    (2^31 - 1 elements); beyond that, use :func:`rating_runs_by_movie`.
     """
-    runs = ratings.groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("n"))
+    runs = rating_runs_by_movie(ratings)
     per_movie = runs.groupBy("movie_id").agg(
         F.sort_array(F.collect_list(F.struct("rating", "n"))).alias("runs")
     )
@@ -80,4 +92,5 @@ MAX_BY_MOVIE_SQL = "SELECT movie_id, max(rating) AS max_rating FROM ratings GROU
 AVG_BY_MOVIE_SQL = "SELECT movie_id, avg(rating) AS avg_rating, count(*) AS n_ratings FROM ratings GROUP BY movie_id"
 COLLECT_BY_MOVIE_SQL = "SELECT movie_id, list(rating ORDER BY rating) AS ratings FROM ratings GROUP BY movie_id"
 COUNT_ROWS_SQL = "SELECT count(*) AS n_rows FROM ratings"
+RATING_RUNS_BY_MOVIE_SQL = "SELECT movie_id, rating, count(*) AS n FROM ratings GROUP BY movie_id, rating"
 COUNT_DISTINCT_MOVIES_SQL = "SELECT count(DISTINCT movie_id) AS n_movies FROM ratings"

@@ -134,6 +134,10 @@ def agg_collect_by_movie(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.collect_by_movie(_ratings(spark, folder))
 
 
+def rating_runs_by_movie(spark: SparkSession, folder: str) -> DataFrame:
+    return aggregates.rating_runs_by_movie(_ratings(spark, folder))
+
+
 def agg_count_rows(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.count_rows(_ratings(spark, folder))
 

@@ -18,7 +18,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     Raises when the session names none: a machine-local temporary folder would
     not be visible to every executor of a cluster.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    try:
+        root = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) only have the setting.
+        root = None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:

@@ -66,8 +66,13 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     parsed by one task. Lines are hash-partitioned by line_id, which is
     deterministic on recomputation. A drop of many splits is left as it is.
     """
-    target = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < target:
+    try:
+        target = lines.sparkSession.sparkContext.defaultParallelism
+        splits = lines.rdd.getNumPartitions()
+    except Exception:
+        # Without a local SparkContext (Spark Connect) the split count is unknown.
+        return lines
+    if splits < target:
         return lines.repartition(target, "line_id")
     return lines
 
