@@ -1,6 +1,6 @@
 """Genre analyses: counts, rankings and averages per genre.
 
-Genre tests come in two kinds. The original questions use a substring test on
+Genre tests come in two kinds. The core questions use a substring test on
 the genres text (``"Comedy"`` matches ``"Comedy|Drama"``), optionally over the
 whole record. The per-genre analyses split genres at ``|`` into names (see
 ``genre_names``); a movie has a genre when any of its catalog rows lists it.

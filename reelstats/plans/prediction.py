@@ -83,7 +83,7 @@ def evaluate(ratings: DataFrame, movies: DataFrame, cutoff_ts: int | None = None
     """Train before the cut-off, predict after it, and report the error in one row.
 
     Columns: cutoff_ts, n_train, n_test, rmse, mae, rmse_mean_only (the error
-    of predicting the training mean for everything, as a reference point).
+    of predicting the training mean for everything, as a baseline).
     """
     cutoff = quantile_cutoff(ratings) if cutoff_ts is None else int(cutoff_ts)
     train, test = split_at(ratings, cutoff)
