@@ -47,9 +47,10 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     rows are range-partitioned and sorted on ``order``; each row's position is
     its offset inside its partition plus the sizes of all earlier partitions.
     The per-partition sizes form a table of one row per partition, which is the
-    only thing broadcast.
+    only thing broadcast. The sorted partitions are checkpointed first, so the
+    sizes and the positions are both read from the same fixed partitions.
     """
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
     placed = ordered.select(
         "*",
         F.spark_partition_id().alias("_part"),

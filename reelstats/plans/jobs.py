@@ -15,7 +15,6 @@ reproduce the same reports from the same inputs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelstats import schemas
 from reelstats.plans.genres import GENRE_COUNT_RATED_RECORD_SQL, GENRE_COUNT_RATED_SQL, genre_count_rated
@@ -128,11 +127,6 @@ def tuple_report_job(
     return write_reports(spark, tuple_reports(ratings, movies, tz), f"{out_dir}/reports", mode)
 
 
-def report_lines(result: DataFrame) -> DataFrame:
-    """Report lines in reading order."""
-    return result.orderBy("report", "line_no").select("report", F.col("line_no").cast("int"), "text")
-
-
 # DuckDB SQL stating the same report lines. The typed tables are named ratings and
 # movies; the job forms rebind those names to the loaded drops.
 _REPORT_ORDER = "n_ratings DESC, movie_id, title NULLS FIRST"
