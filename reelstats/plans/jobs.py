@@ -14,6 +14,8 @@ reproduce the same reports from the same inputs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats import schemas
@@ -60,9 +62,17 @@ def load_drops(
     tz: str = "UTC",
     mode: str = "errorifexists",
 ) -> tuple[DataFrame, DataFrame]:
-    """Parse both drops into typed tables with their quarantines under ``out_dir``; return the typed tables."""
-    load_drop(parse_rating_lines(rating_lines, tz), RATING_COLUMNS, f"{out_dir}/ratings", mode)
-    load_drop(parse_movie_lines(movie_lines), MOVIE_COLUMNS, f"{out_dir}/movies", mode)
+    """Parse both drops into typed tables with their quarantines under ``out_dir``; return the typed tables.
+
+    The two loads are independent jobs and run side by side.
+    """
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        loads = [
+            pool.submit(load_drop, parse_rating_lines(rating_lines, tz), RATING_COLUMNS, f"{out_dir}/ratings", mode),
+            pool.submit(load_drop, parse_movie_lines(movie_lines), MOVIE_COLUMNS, f"{out_dir}/movies", mode),
+        ]
+        for load in loads:
+            load.result()
     ratings = read_loaded(spark, f"{out_dir}/ratings", schemas.LOADED_RATINGS)
     movies = read_loaded(spark, f"{out_dir}/movies", schemas.LOADED_MOVIES)
     return ratings, movies

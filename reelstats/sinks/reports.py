@@ -10,6 +10,7 @@ caller asks to overwrite, and write errors fail the job.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -63,12 +64,19 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_reports(spark: SparkSession, reports: dict[str, DataFrame], out_dir: str, mode: str = "errorifexists") -> DataFrame:
-    """Write each report to ``out_dir/<name>`` and read all back as (report, line_no, text)."""
+    """Write each report to ``out_dir/<name>`` and read all back as (report, line_no, text).
+
+    The reports are independent Spark jobs; they are submitted together from
+    separate threads so the cluster runs them side by side. A failed write
+    fails the call.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(reports))) as pool:
+        futures = [pool.submit(write_report, lines, f"{out_dir}/{name}", mode) for name, lines in reports.items()]
+        for future in futures:
+            future.result()
     result = None
-    for name, lines in reports.items():
-        path = f"{out_dir}/{name}"
-        write_report(lines, path, mode)
-        back = read_report(spark, path).select(F.lit(name).alias("report"), "line_no", "text")
+    for name in reports:
+        back = read_report(spark, f"{out_dir}/{name}").select(F.lit(name).alias("report"), "line_no", "text")
         result = back if result is None else result.unionByName(back)
     return result
 
