@@ -45,9 +45,10 @@ class MalformedLineError(ValueError):
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """A text folder as (line_id, line), one row per line.
 
-    line_id increases in the order lines are read (file, then position), which
-    is the order of receipt for a drop written as ordered part files. A CRLF
-    line end is read as a plain line end.
+    line_id is unique and increases with a line's position inside its file
+    (Spark's monotonically increasing id: partition index, then position), so
+    for a drop delivered as one file it is the order of receipt. A CRLF line
+    end is read as a plain line end.
     """
     return spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line")
