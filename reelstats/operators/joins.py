@@ -76,8 +76,8 @@ def skew_safe_join(
     When the measured dimension fits under ``broadcast_limit_bytes`` it is
     broadcast and the facts never shuffle. Otherwise the keys holding a large
     share of the facts are found, their fact rows are spread over
-    ``salt_buckets`` salts by a hash of the whole row, and their dimension rows
-    are copied once per salt; all other keys join on salt 0.
+    ``salt_buckets`` salts by a hash of the row and its position, and their
+    dimension rows are copied once per salt; all other keys join on salt 0.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
@@ -88,9 +88,10 @@ def skew_safe_join(
     if not hot:
         return facts.join(dims, key, how)
     is_hot = F.col(key).isin(hot)
-    salted_facts = facts.withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*facts.columns), F.lit(salt_buckets))).otherwise(0)
-    )
+    # The row's position joins the hash so that identical rows of a hot key
+    # (repeated submissions) are spread too.
+    spread = F.xxhash64(*facts.columns, F.monotonically_increasing_id())
+    salted_facts = facts.withColumn("_salt", F.when(is_hot, F.pmod(spread, F.lit(salt_buckets))).otherwise(0))
     salted_dims = dims.withColumn(
         "_salt",
         F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))),

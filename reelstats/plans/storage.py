@@ -22,14 +22,15 @@ def write_ratings_by_month(ratings: DataFrame, path: str, tz: str = "UTC") -> No
     """Store ratings partitioned by the year and month of their time (null for 0).
 
     Rerunning replaces the whole table. Rows are range-partitioned on (year,
-    month, ts) before the write: each task then holds a contiguous stretch of
-    time and writes one or two month folders, and a busy month is split over as
-    many tasks as its size needs instead of landing in one.
+    month, ts, row position) before the write: each task then holds a
+    contiguous stretch of time and writes one or two month folders, and a busy
+    month, or a mass of rows with the same time, is split over as many tasks as
+    its size needs instead of landing in one.
     """
     (
         ratings.withColumn("year", epoch_to_year("ts", tz))
         .withColumn("month", epoch_to_month("ts", tz))
-        .repartitionByRange("year", "month", "ts")
+        .repartitionByRange("year", "month", "ts", F.monotonically_increasing_id())
         .write.mode("overwrite")
         .partitionBy("year", "month")
         .parquet(path)

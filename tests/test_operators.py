@@ -35,7 +35,8 @@ def test_top_k_per_group_matches_brute_force(spark):
 
 def test_skew_safe_join_salts_hot_keys(spark):
     # One key holds most of the facts; the dimension repeats a key and lacks one.
-    facts = [(1, i) for i in range(2000)] + [(k, k) for k in range(2, 60)] + [(999, 1)]
+    # Key 1 also carries 500 identical rows, as repeated submissions would.
+    facts = [(1, i) for i in range(2000)] + [(1, -1)] * 500 + [(k, k) for k in range(2, 60)] + [(999, 1)]
     dims = [(k, f"t{k}") for k in range(1, 60)] + [(1, "again")]
     f = spark.createDataFrame(facts, "movie_id bigint, v bigint")
     d = spark.createDataFrame(dims, "movie_id bigint, title string")
