@@ -443,7 +443,7 @@ def daily_rating_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_counts_with_watermark_stream(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_dir(spark, "hourly_counts_stream")
     rating_streams.start_hourly_counts(_ratings_stream(spark, folder), f"{out}/result", f"{out}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/result")
+    return rating_streams.read_hourly_counts(spark, f"{out}/result")
 
 
 def dedup_ratings_stream(spark: SparkSession, folder: str) -> DataFrame:
