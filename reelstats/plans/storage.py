@@ -18,10 +18,11 @@ PARTITIONED_RATINGS = T.StructType(
 )
 
 
-def write_ratings_by_month(ratings: DataFrame, path: str, tz: str = "UTC") -> None:
+def write_ratings_by_month(ratings: DataFrame, path: str, tz: str = "UTC", mode: str = "errorifexists") -> None:
     """Store ratings partitioned by the year and month of their time (null for 0).
 
-    Rerunning replaces the whole table. Rows are range-partitioned on (year,
+    An existing table is refused unless ``mode="overwrite"`` asks to replace it
+    whole (never appended to). Rows are range-partitioned on (year,
     month, ts, row position) before the write: each task then holds a
     contiguous stretch of time and writes one or two month folders, and a busy
     month, or a mass of rows with the same time, is split over as many tasks as
@@ -31,7 +32,7 @@ def write_ratings_by_month(ratings: DataFrame, path: str, tz: str = "UTC") -> No
         ratings.withColumn("year", epoch_to_year("ts", tz))
         .withColumn("month", epoch_to_month("ts", tz))
         .repartitionByRange("year", "month", "ts", F.monotonically_increasing_id())
-        .write.mode("overwrite")
+        .write.mode(mode)
         .partitionBy("year", "month")
         .parquet(path)
     )

@@ -1,39 +1,51 @@
 """Result tables that a streaming aggregate keeps current.
 
 Each micro-batch of a complete-mode aggregate writes the whole current result
-as a new version folder ``version=<batch id>``. A batch replayed after a
-restart has the same id and the same content and overwrites its own version, so
-the table never holds a result counted twice. Readers take the highest version;
-a version is visible only once Spark has committed its files.
+as a new folder ``data/version=<batch id>/attempt=<uuid>`` and, once that
+write has committed, a one-row marker under ``committed/``. Nothing is ever
+overwritten or deleted: a batch replayed after a restart writes a new attempt
+with the same content, and an attempt cut short has no marker. Readers take
+the newest committed version.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
+MARKER = T.StructType([T.StructField("version", T.LongType()), T.StructField("attempt", T.StringType())])
+
 
 def version_writer(root: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch's result as version ``batch_id``."""
+    """A ``foreachBatch`` function writing each batch's result as a new committed version."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/version={batch_id}")
+        attempt = uuid.uuid4().hex
+        batch.write.parquet(f"{root}/data/version={batch_id}/attempt={attempt}")
+        marker = batch.sparkSession.createDataFrame([(batch_id, attempt)], MARKER)
+        marker.coalesce(1).write.parquet(f"{root}/committed/{batch_id}-{attempt}")
 
     return write
 
 
 def read_latest_version(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """The newest committed version of a result table written by :func:`version_writer`."""
-    versioned = T.StructType(schema.fields + [T.StructField("version", T.LongType())])
-    table = spark.read.schema(versioned).parquet(root)
-    latest = table.agg(F.max("version")).first()[0]
-    if latest is None:
+    try:
+        markers = spark.read.schema(MARKER).option("recursiveFileLookup", "true").parquet(f"{root}/committed")
+        latest = markers.orderBy(F.desc("version"), F.asc("attempt")).limit(1).collect()
+    except AnalysisException:
+        # No batch has committed yet.
+        latest = []
+    if not latest:
         return spark.createDataFrame([], schema)
-    return table.where(F.col("version") == latest).select(*schema.fieldNames())
+    version, attempt = latest[0]["version"], latest[0]["attempt"]
+    return spark.read.schema(schema).parquet(f"{root}/data/version={version}/attempt={attempt}")
 
 
 def run_complete(aggregate: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

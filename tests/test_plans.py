@@ -88,6 +88,8 @@ def test_one_month_reads_one_partition(spark, folder):
     assert "PartitionFilters: [isnotnull(year" in plan
     assert "(month" in plan.split("PartitionFilters:")[1].split("]")[0]
     assert one.where("year <> 2010 OR month <> 12").count() == 0
-    # Rerunning replaces the table rather than adding to it.
-    storage.write_ratings_by_month(tables.read_ratings(spark, f"{folder}/ratings.parquet"), out)
+    # A rerun is refused unless asked to overwrite, and then replaces the table rather than adding to it.
+    with pytest.raises(Exception):
+        storage.write_ratings_by_month(tables.read_ratings(spark, f"{folder}/ratings.parquet"), out)
+    storage.write_ratings_by_month(tables.read_ratings(spark, f"{folder}/ratings.parquet"), out, mode="overwrite")
     assert storage.read_ratings_by_month(spark, out).count() == tables.read_ratings(spark, f"{folder}/ratings.parquet").count()
