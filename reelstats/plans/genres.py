@@ -11,7 +11,7 @@ membership, so the hot movie contributes one row to each join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.text import genre_names
@@ -139,65 +139,90 @@ def genre_cooccurrence(movies: DataFrame) -> DataFrame:
     )
 
 
+def genre_sets(movies: DataFrame) -> DataFrame:
+    """One row per catalogued movie id with the set of its genre names (possibly empty)."""
+    return (
+        movies.select("movie_id", F.explode_outer(genre_names("genres")).alias("genre"))
+        .groupBy("movie_id")
+        .agg(F.collect_set("genre").alias("genres"))
+    )
+
+
+def _with_all_genres_marker(genres_col: str = "genres"):
+    """The movie's genre names plus one null entry that stands for "all genres".
+
+    Exploding this gives each row once per genre and once more under the
+    marker, so one aggregation yields per-genre figures and, under the marker,
+    figures in which every rating counts exactly once.
+    """
+    return F.explode(
+        F.concat(F.coalesce(F.col(genres_col), F.array().cast("array<string>")), F.array(F.lit(None).cast("string")))
+    )
+
+
 def genre_month_cube(ratings: DataFrame, movies: DataFrame, tz: str = "UTC") -> DataFrame:
     """Rating counts and averages by genre and calendar month, with all totals.
 
     Rows per (genre, month); per genre over all months (all_months true); per
     month over every rating, catalogued or not (all_genres true); and one grand
-    total. Ratings are first reduced to (movie, month) totals; the genre side
-    is a rollup over their join with genre membership, the month side a rollup
-    over the totals alone, so no rating is counted twice in a month total.
+    total. Ratings are read once and reduced to (movie, month) totals, which
+    are left-joined to each movie's genre set and spread over its genres plus
+    an all-genres marker; one rollup over (genre, month) then gives every row.
     """
     per = rating_totals(
         ratings.select("movie_id", epoch_to_month("ts", tz).alias("month"), "rating"), "movie_id", "month"
     )
-    measures = [
-        F.sum("n_ratings").alias("n_ratings"),
-        (F.sum("rating_sum") / F.sum("n_ratings")).alias("avg_rating"),
-    ]
-    by_genre = (
-        per.join(movie_genres(movies), "movie_id", "inner")
-        .rollup("genre", "month")
-        .agg(*measures, F.grouping("genre").alias("_gg"), F.grouping("month").alias("_gm"))
-        .where(F.col("_gg") == 0)
-        .select("genre", "month", F.lit(False).alias("all_genres"), (F.col("_gm") == 1).alias("all_months"),
-                "n_ratings", "avg_rating")
+    spread = per.join(genre_sets(movies), "movie_id", "left").select(
+        _with_all_genres_marker().alias("genre"), "month", "n_ratings", "rating_sum"
     )
-    by_month = (
-        per.rollup("month")
-        .agg(*measures, F.grouping("month").alias("_gm"))
-        .select(F.lit(None).cast("string").alias("genre"), "month", F.lit(True).alias("all_genres"),
-                (F.col("_gm") == 1).alias("all_months"), "n_ratings", "avg_rating")
+    return (
+        spread.rollup("genre", "month")
+        .agg(
+            F.sum("n_ratings").alias("n_ratings"),
+            (F.sum("rating_sum") / F.sum("n_ratings")).alias("avg_rating"),
+            F.grouping("genre").alias("_gg"),
+            F.grouping("month").alias("_gm"),
+        )
+        .where(F.col("_gg") == 0)
+        .select(
+            "genre",
+            "month",
+            F.col("genre").isNull().alias("all_genres"),
+            (F.col("_gm") == 1).alias("all_months"),
+            "n_ratings",
+            "avg_rating",
+        )
     )
-    return by_genre.unionByName(by_month)
 
 
 def user_genre_preferences(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user and genre name: n_ratings, avg_rating and share of the user's catalogued ratings.
 
-    Ratings of known users are reduced to (user, movie) totals and joined once,
-    through ``skew_safe_join`` (the hot movie is rated by most users), to one
-    row per catalogued movie holding its genre names, possibly none. The same
-    joined rows give the per-genre totals (after exploding the names) and each
-    user's catalogued total.
+    Ratings of known users are read once and reduced to (user, movie) totals,
+    joined through ``skew_safe_join`` (the hot movie is rated by most users) to
+    each catalogued movie's genre set, and spread over its genres plus an
+    all-genres marker. One aggregation per (user, genre) then holds both the
+    per-genre figures and, under the marker, the user's catalogued total; the
+    share divides within each user's few rows.
     """
     per = rating_totals(ratings.where(F.col("user_id").isNotNull()), "user_id", "movie_id")
-    names = movies.select("movie_id", F.explode_outer(genre_names("genres")).alias("genre")).groupBy(
-        "movie_id"
-    ).agg(F.collect_set("genre").alias("genres"))
-    joined = skew_safe_join(per, names, "movie_id")
-    by_genre = (
-        joined.select("user_id", F.explode("genres").alias("genre"), "n_ratings", "rating_sum")
-        .groupBy("user_id", "genre")
-        .agg(F.sum("n_ratings").alias("n_ratings"), F.sum("rating_sum").alias("rating_sum"))
+    spread = skew_safe_join(per, genre_sets(movies), "movie_id").select(
+        "user_id", _with_all_genres_marker().alias("genre"), "n_ratings", "rating_sum"
+    )
+    by_genre = spread.groupBy("user_id", "genre").agg(
+        F.sum("n_ratings").alias("n_ratings"), F.sum("rating_sum").alias("rating_sum")
     )
-    catalogued = joined.groupBy("user_id").agg(F.sum("n_ratings").alias("_user_total"))
-    return by_genre.join(catalogued, "user_id", "inner").select(
-        "user_id",
-        "genre",
-        "n_ratings",
-        (F.col("rating_sum") / F.col("n_ratings")).alias("avg_rating"),
-        (F.col("n_ratings") / F.col("_user_total")).alias("share"),
+    user_total = F.max(F.when(F.col("genre").isNull(), F.col("n_ratings"))).over(Window.partitionBy("user_id"))
+    return (
+        by_genre.withColumn("_user_total", user_total)
+        .where(F.col("genre").isNotNull())
+        .select(
+            "user_id",
+            "genre",
+            "n_ratings",
+            (F.col("rating_sum") / F.col("n_ratings")).alias("avg_rating"),
+            (F.col("n_ratings") / F.col("_user_total")).alias("share"),
+        )
     )
 
 

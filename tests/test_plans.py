@@ -93,3 +93,12 @@ def test_one_month_reads_one_partition(spark, folder):
         storage.write_ratings_by_month(tables.read_ratings(spark, f"{folder}/ratings.parquet"), out)
     storage.write_ratings_by_month(tables.read_ratings(spark, f"{folder}/ratings.parquet"), out, mode="overwrite")
     assert storage.read_ratings_by_month(spark, out).count() == tables.read_ratings(spark, f"{folder}/ratings.parquet").count()
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["genre_month_cube", "user_genre_preferences", "most_rated", "top_rated_in_month", "genre_count_rated",
+     "orphan_ratings", "rating_by_release_decade", "genre_average_rating", "most_rated_per_genre"],
+)
+def test_ratings_are_scanned_once(spark, folder, name):
+    assert plan_of(getattr(q, name)(spark, folder)).count("ratings.parquet") == 1
