@@ -11,6 +11,8 @@ are checkpointed to the session's checkpoint folder, which cuts their lineage.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,18 +34,34 @@ def quantile_cutoff(ratings: DataFrame, share: float = 0.8) -> int:
     return int(ratings.where(F.col("ts") != 0).agg(F.percentile_approx("ts", share, 10000)).first()[0])
 
 
+class BiasModel(NamedTuple):
+    """A fitted model: the training mean and size, and the two bias tables."""
+
+    mean: float
+    n_train: int
+    movie_bias: DataFrame
+    user_bias: DataFrame
+
+
 def fit_biases(
     train: DataFrame, movies: DataFrame, movie_shrink: float = 10.0, user_shrink: float = 10.0
-) -> tuple[float, DataFrame, DataFrame]:
+) -> BiasModel:
     """Global mean, per-movie biases (movie_id, movie_bias) and per-user biases (user_id, user_bias).
 
-    Movie biases also cover catalogued movies without training ratings, through
-    the mean bias of the genres they carry.
+    The training ratings are read once, into (user, movie) totals; the movie
+    totals, the mean and the user residuals all derive from those. Movie biases
+    also cover catalogued movies without training ratings, through the mean
+    bias of the genres they carry.
     """
-    mean = train.agg(F.avg("rating")).first()[0]
+    pairs = train.groupBy("user_id", "movie_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
+    )
+    per_movie = pairs.groupBy("movie_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+    totals = per_movie.agg(F.sum("n"), F.sum("s")).first()
+    mean = totals[1] / totals[0]
     mu = F.lit(float(mean))
-    rated = train.groupBy("movie_id").agg(
-        (F.sum(F.col("rating") - mu) / (F.count(F.lit(1)) + movie_shrink)).alias("movie_bias")
+    rated = per_movie.select(
+        "movie_id", ((F.col("s") - F.col("n") * mu) / (F.col("n") + movie_shrink)).alias("movie_bias")
     )
     genre_bias = (
         movie_genres(movies).join(rated, "movie_id", "inner").groupBy("genre").agg(F.avg("movie_bias").alias("gb"))
@@ -58,16 +76,14 @@ def fit_biases(
     # The fitted biases are model parameters used by several later joins:
     # checkpoint them so each use reads them instead of refitting.
     movie_bias = rated.unionByName(cold).checkpoint()
-    residual = skew_safe_join(
-        train.where(F.col("user_id").isNotNull()).select("user_id", "movie_id", "rating"), movie_bias, "movie_id", "left"
-    )
+    residual = skew_safe_join(pairs.where(F.col("user_id").isNotNull()), movie_bias, "movie_id", "left")
     user_bias = residual.groupBy("user_id").agg(
         (
-            F.sum(F.col("rating") - mu - F.coalesce(F.col("movie_bias"), F.lit(0.0)))
-            / (F.count(F.lit(1)) + user_shrink)
+            F.sum(F.col("s") - F.col("n") * (mu + F.coalesce(F.col("movie_bias"), F.lit(0.0))))
+            / (F.sum("n") + user_shrink)
         ).alias("user_bias")
     ).checkpoint()
-    return float(mean), movie_bias, user_bias
+    return BiasModel(float(mean), int(totals[0]), movie_bias, user_bias)
 
 
 def predict(ratings: DataFrame, mean: float, movie_bias: DataFrame, user_bias: DataFrame) -> DataFrame:
@@ -87,13 +103,13 @@ def evaluate(ratings: DataFrame, movies: DataFrame, cutoff_ts: int | None = None
     """
     cutoff = quantile_cutoff(ratings) if cutoff_ts is None else int(cutoff_ts)
     train, test = split_at(ratings, cutoff)
-    mean, movie_bias, user_bias = fit_biases(train, movies)
-    scored = predict(test.select("user_id", "movie_id", "rating"), mean, movie_bias, user_bias)
+    model = fit_biases(train, movies)
+    scored = predict(test.select("user_id", "movie_id", "rating"), model.mean, model.movie_bias, model.user_bias)
     err = F.col("prediction") - F.col("rating")
-    n_train = train.count()
+    mean = model.mean
     return scored.agg(
         F.lit(cutoff).cast("long").alias("cutoff_ts"),
-        F.lit(n_train).cast("long").alias("n_train"),
+        F.lit(model.n_train).cast("long").alias("n_train"),
         F.count(F.lit(1)).alias("n_test"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(F.abs(err)).alias("mae"),

@@ -48,9 +48,11 @@ def test_bias_model_beats_the_mean_on_held_out_ratings(structured):
 def test_movie_biases_match_brute_force(structured):
     ratings, movies = structured
     rows = ratings.collect()
-    mean, movie_bias, _ = prediction.fit_biases(ratings, movies, movie_shrink=10.0)
+    model = prediction.fit_biases(ratings, movies, movie_shrink=10.0)
+    mean = model.mean
     assert mean == pytest.approx(np.mean([r["rating"] for r in rows]))
-    got = {r["movie_id"]: r["movie_bias"] for r in movie_bias.collect()}
+    assert model.n_train == len(rows)
+    got = {r["movie_id"]: r["movie_bias"] for r in model.movie_bias.collect()}
     for m in (0, 7, 33):
         rs = [r["rating"] for r in rows if r["movie_id"] == m]
         assert got[m] == pytest.approx(sum(x - mean for x in rs) / (len(rs) + 10.0))
