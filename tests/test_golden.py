@@ -178,3 +178,14 @@ def test_title_job_refuses_then_rewrites_the_same_reports(spark):
     assert first == again
     assert ("comedies", 1, "2 comedies were rated with 3 or more points.") in first
     assert ("most_rated_december", 1, "Alpha (1995)") in first
+
+
+def test_empty_inputs(spark):
+    ratings = text.ratings_from_lines(lines_frame(spark, []))
+    movies = text.movies_from_lines(lines_frame(spark, []))
+    assert rankings.most_rated(ratings, movies).count() == 0
+    assert rankings.top_rated_in_month(ratings, movies).count() == 0
+    assert rankings.most_rated_in_month(ratings, movies).count() == 0
+    assert genres.genre_count_rated(ratings, movies).collect()[0]["n_movies"] == 0
+    result = jobs.reports_from_tables(spark, ratings, movies, f"{scratch_dir()}/empty")
+    assert [tuple(r) for r in result.collect()] == [("comedies", 1, "0 comedies were rated with 3 or more points.")]
