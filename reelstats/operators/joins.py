@@ -4,7 +4,8 @@ Two cases matter at scale. A ranked list of k ids is joined to the catalog by
 broadcasting the k rows, whose size the limit bounds. A join of individual
 rating rows to catalog rows meets the hot movie (a tenth of all rows or more):
 :func:`skew_safe_join` broadcasts the catalog only after measuring it, and
-otherwise spreads each hot key over several tasks by salting.
+otherwise splits each hot key over several tasks: by adaptive execution's
+skew-join handling when it is on, or by explicit salting.
 """
 
 from __future__ import annotations
@@ -54,15 +55,25 @@ def estimated_bytes(df: DataFrame) -> tuple[int, int]:
 def hot_keys(facts: DataFrame, key: str, share: float = HOT_KEY_SHARE, limit: int = MAX_HOT_KEYS) -> list:
     """Keys holding more than ``share`` of the fact rows (at most ``limit`` of them).
 
-    Counting uses partial aggregation; only the ``limit`` largest counts reach
-    the driver.
+    Counting uses partial aggregation and is done once: the per-key counts (one
+    row per key) are checkpointed, then give both the total and the ``limit``
+    largest counts, which are all that reaches the driver.
     """
-    counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
     total = counts.agg(F.sum("_n")).first()[0] or 0
     top = counts.orderBy(F.desc("_n")).limit(limit).collect()
     return [r[key] for r in top if r[key] is not None and r["_n"] > total * share]
 
 
+def runtime_skew_handling(spark) -> bool:
+    """Whether adaptive execution will split skewed join partitions at run time."""
+    conf = spark.conf
+    return (
+        conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+        and conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true"
+    )
+
+
 def skew_safe_join(
     facts: DataFrame,
     dims: DataFrame,
@@ -70,21 +81,28 @@ def skew_safe_join(
     how: str = "inner",
     broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
     salt_buckets: int = SALT_BUCKETS,
+    salt: bool | None = None,
 ) -> DataFrame:
     """Equi-join (``inner`` or ``left``) of a large fact table to a dimension table on ``key``.
 
     When the measured dimension fits under ``broadcast_limit_bytes`` it is
-    broadcast and the facts never shuffle. Otherwise the keys holding a large
-    share of the facts are found, their fact rows are spread over
-    ``salt_buckets`` salts by a hash of the row and its position, and their
-    dimension rows are copied once per salt; all other keys join on salt 0.
+    broadcast and the facts never shuffle. Otherwise the hot keys must be
+    split. With ``salt`` None this is left to adaptive execution when it is on
+    (it splits an oversized join partition from the shuffle's own statistics,
+    with no extra pass over the facts); with ``salt`` True, or when adaptive
+    skew handling is off, the keys holding a large share of the facts are
+    found, their fact rows are spread over ``salt_buckets`` salts by a hash of
+    the row and its position, and their dimension rows are copied once per
+    salt; all other keys join on salt 0.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     _, size = estimated_bytes(dims)
     if size <= broadcast_limit_bytes:
         return facts.join(F.broadcast(dims), key, how)
-    hot = hot_keys(facts, key)
+    if salt is None:
+        salt = not runtime_skew_handling(facts.sparkSession)
+    hot = hot_keys(facts, key) if salt else []
     if not hot:
         return facts.join(dims, key, how)
     is_hot = F.col(key).isin(hot)

@@ -40,12 +40,18 @@ def test_skew_safe_join_salts_hot_keys(spark):
     dims = [(k, f"t{k}") for k in range(1, 60)] + [(1, "again")]
     f = spark.createDataFrame(facts, "movie_id bigint, v bigint")
     d = spark.createDataFrame(dims, "movie_id bigint, title string")
-    salted = joins.skew_safe_join(f, d, "movie_id", broadcast_limit_bytes=0, salt_buckets=8)
+    salted = joins.skew_safe_join(f, d, "movie_id", broadcast_limit_bytes=0, salt_buckets=8, salt=True)
     plain = f.join(d, "movie_id")
     assert multiset(salted.select("movie_id", "v", "title").collect()) == multiset(
         plain.select("movie_id", "v", "title").collect()
     )
     assert joins.hot_keys(f, "movie_id") == [1]
+    left = joins.skew_safe_join(f, d, "movie_id", how="left", broadcast_limit_bytes=0, salt_buckets=8, salt=True)
+    assert multiset(left.select("movie_id", "v", "title").collect()) == multiset(
+        f.join(d, "movie_id", "left").select("movie_id", "v", "title").collect()
+    )
+    adaptive = joins.skew_safe_join(f, d, "movie_id", broadcast_limit_bytes=0)
+    assert adaptive.count() == plain.count()
 
 
 def test_collect_by_movie_keeps_every_rating(spark):
