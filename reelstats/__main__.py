@@ -1,6 +1,6 @@
 """Command line for the report jobs, for use with spark-submit or python -m.
 
-    spark-submit --py-files reelstats.zip -m reelstats title-report \
+    spark-submit --py-files reelstats.zip reelstats/__main__.py title-report \
         --ratings /drops/ratings.dat --movies /drops/movies.dat --out /reports/run-42
 
 Drops are text folders or files of ``::``-separated lines (``--format text``)
