@@ -282,9 +282,13 @@ SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS n_movies
 FROM mg a JOIN mg b ON a.movie_id = b.movie_id AND a.genre < b.genre
 GROUP BY ALL
 """
-GENRE_MONTH_CUBE_SQL = f"""
+
+
+def _genre_month_cube_sql(zone: str) -> str:
+    month = f"CASE WHEN ts <> 0 THEN CAST(month(timezone('{zone}', to_timestamp(ts))) AS INTEGER) END"
+    return f"""
 WITH {_MOVIE_GENRES},
-r AS (SELECT movie_id, {_UTC_MONTH} AS month, rating FROM ratings),
+r AS (SELECT movie_id, {month} AS month, rating FROM ratings),
 g AS (SELECT mg.genre, r.month, r.rating FROM r JOIN mg ON mg.movie_id = r.movie_id)
 SELECT genre, month, false AS all_genres, false AS all_months, count(*) AS n_ratings, avg(rating) AS avg_rating
 FROM g GROUP BY genre, month
@@ -295,6 +299,10 @@ SELECT NULL, month, true, false, count(*), avg(rating) FROM r GROUP BY month
 UNION ALL
 SELECT NULL, NULL, true, true, count(*), avg(rating) FROM r
 """
+
+
+GENRE_MONTH_CUBE_SQL = _genre_month_cube_sql("UTC")
+GENRE_MONTH_CUBE_ATHENS_SQL = _genre_month_cube_sql("Europe/Athens")
 USER_GENRE_PREFERENCES_SQL = f"""
 WITH {_MOVIE_GENRES},
 r AS (SELECT * FROM ratings WHERE user_id IS NOT NULL),

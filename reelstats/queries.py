@@ -264,6 +264,11 @@ def genre_month_cube(spark: SparkSession, folder: str) -> DataFrame:
     return genres.genre_month_cube(_ratings(spark, folder), _movies(spark, folder))
 
 
+def genre_month_cube_athens(spark: SparkSession, folder: str) -> DataFrame:
+    """The genre-by-month cube with months read in Europe/Athens."""
+    return genres.genre_month_cube(_ratings(spark, folder), _movies(spark, folder), tz="Europe/Athens")
+
+
 def user_genre_preferences(spark: SparkSession, folder: str) -> DataFrame:
     return genres.user_genre_preferences(_ratings(spark, folder), _movies(spark, folder))
 
