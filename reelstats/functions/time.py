@@ -22,9 +22,13 @@ def _epoch() -> Column:
 
 
 def utc_wall_clock(ts) -> Column:
-    """UTC wall-clock time of epoch seconds ``ts`` as TIMESTAMP_NTZ; null when ts is 0."""
+    """UTC wall-clock time of epoch seconds ``ts`` as TIMESTAMP_NTZ; null when ts is 0.
+
+    Times too far from 1970 to express as a day count (beyond about five
+    million years) give null rather than failing the job.
+    """
     ts = as_column(ts)
-    days = F.floor(ts / SECONDS_PER_DAY).cast("int")
+    days = F.floor(ts / SECONDS_PER_DAY).try_cast("int")
     secs = F.pmod(ts, F.lit(SECONDS_PER_DAY))
     shifted = _epoch() + F.make_dt_interval(days, F.lit(0), F.lit(0), secs)
     return F.when(ts != 0, shifted)
