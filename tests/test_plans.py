@@ -9,7 +9,7 @@ import io
 import pytest
 
 from reelstats import queries as q
-from reelstats.plans import storage
+from reelstats.plans import rankings, storage
 from reelstats.sources import tables
 from tests.conftest import scratch_dir
 
@@ -102,3 +102,15 @@ def test_one_month_reads_one_partition(spark, folder):
 )
 def test_ratings_are_scanned_once(spark, folder, name):
     assert plan_of(getattr(q, name)(spark, folder)).count("ratings.parquet") == 1
+
+
+def test_december_analysis_over_pruned_partitions(spark, folder):
+    ratings = tables.read_ratings(spark, f"{folder}/ratings.parquet")
+    movies = tables.read_movies(spark, f"{folder}/movies.parquet")
+    out = f"{scratch_dir()}/by_month"
+    storage.write_ratings_by_month(ratings, out)
+    december = storage.read_ratings_by_month(spark, out, month=12)
+    assert "PartitionFilters: [isnotnull(month" in plan_of(december)
+    pruned = rankings.top_rated_in_month(december, movies, k=None).collect()
+    full = rankings.top_rated_in_month(ratings, movies, k=None).collect()
+    assert pruned == full
