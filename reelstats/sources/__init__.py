@@ -4,6 +4,8 @@ from reelstats.sources.tables import read_lines, read_movies, read_ratings, read
 from reelstats.sources.text import (
     MalformedLineError,
     load_drop,
+    load_movies_text,
+    load_ratings_text,
     malformed_lines,
     movies_from_lines,
     movies_from_lines_strict,
@@ -23,6 +25,8 @@ from reelstats.sources.text import (
 __all__ = [
     "MalformedLineError",
     "load_drop",
+    "load_movies_text",
+    "load_ratings_text",
     "malformed_lines",
     "movies_from_lines",
     "movies_from_lines_strict",

@@ -163,6 +163,16 @@ def quarantined_movie_lines(lines: DataFrame) -> DataFrame:
     return malformed_lines(parse_movie_lines(lines))
 
 
+def load_ratings_text(spark: SparkSession, path: str, tz: str = "UTC") -> DataFrame:
+    """Typed ratings of a ``ratings.dat``-style text folder or file; malformed lines give no row."""
+    return ratings_from_lines(spread_lines(read_text_lines(spark, path)), tz)
+
+
+def load_movies_text(spark: SparkSession, path: str) -> DataFrame:
+    """Typed catalog rows of a ``movies.dat``-style text folder or file; malformed lines give no row."""
+    return movies_from_lines(spread_lines(read_text_lines(spark, path)))
+
+
 def _require_all_valid(parsed: DataFrame, kind: str) -> None:
     """Scan every line and raise, quoting one, if any is malformed."""
     bad = malformed_lines(parsed).limit(1).collect()

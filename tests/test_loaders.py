@@ -170,3 +170,21 @@ def test_load_drop_writes_rows_and_quarantine(spark, data_dir):
     assert sorted(map(tuple, bad.collect())) == sorted(map(tuple, text.quarantined_rating_lines(lines).collect()))
     with pytest.raises(Exception):
         text.load_drop(text.parse_rating_lines(lines), text.RATING_COLUMNS, out)
+
+
+def test_load_text_files_directly(spark):
+    root = scratch_dir()
+    with open(f"{root}/ratings.dat", "w", encoding="utf-8") as f:
+        f.write("1::5::4.5::976881600\r\n2::5::x::976881600\r\n3::7::2::0\r\n")
+    with open(f"{root}/movies.dat", "w", encoding="utf-8") as f:
+        f.write("5::Echo: Part II (2001)::Drama|Romance\n7::Golf (2003)::\n")
+    ratings = text.load_ratings_text(spark, f"{root}/ratings.dat")
+    assert sorted((r["user_id"], r["movie_id"], r["rating"], r["month"]) for r in ratings.collect()) == [
+        (1, 5, 4.5, 12),
+        (3, 7, 2.0, None),
+    ]
+    movies = text.load_movies_text(spark, f"{root}/movies.dat")
+    assert sorted((r["movie_id"], r["title"], r["genres"]) for r in movies.collect()) == [
+        (5, "Echo: Part II (2001)", "Drama|Romance"),
+        (7, "Golf (2003)", ""),
+    ]
