@@ -119,58 +119,72 @@ def project_title_average(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def agg_count_by_movie(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings rows per movie id, most rated first."""
     return aggregates.count_by_movie(_ratings(spark, folder)).orderBy(*rankings.by_count())
 
 
 def agg_max_by_movie(spark: SparkSession, folder: str) -> DataFrame:
+    """Highest rating of each movie id."""
     return aggregates.max_by_movie(_ratings(spark, folder))
 
 
 def agg_avg_by_movie(spark: SparkSession, folder: str) -> DataFrame:
+    """Plain mean rating and row count of each movie id."""
     return aggregates.avg_by_movie(_ratings(spark, folder))
 
 
 def agg_collect_by_movie(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rating of each movie id as one ascending list."""
     return aggregates.collect_by_movie(_ratings(spark, folder))
 
 
 def rating_runs_by_movie(spark: SparkSession, folder: str) -> DataFrame:
+    """How many times each movie id received each rating value."""
     return aggregates.rating_runs_by_movie(_ratings(spark, folder))
 
 
 def agg_count_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of ratings rows."""
     return aggregates.count_rows(_ratings(spark, folder))
 
 
 def agg_count_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact number of distinct rated movie ids."""
     return aggregates.count_distinct(_ratings(spark, folder), "movie_id", "n_movies")
 
 
 def filter_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows whose genres contain "Comedy"."""
     return filters.filter_genre(_movies(spark, folder), "Comedy")
 
 
 def filter_record_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows whose whole record contains "Comedy"."""
     return filters.filter_record_text(_movies(spark, folder), "Comedy")
 
 
 def filter_min_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings of 3 or more."""
     return filters.filter_min_rating(_ratings(spark, folder), 3.0)
 
 
 def filter_having_max(spark: SparkSession, folder: str) -> DataFrame:
+    """Movie ids whose highest rating is 3 or more."""
     return filters.filter_having_max(_ratings(spark, folder), 3.0)
 
 
 def filter_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings given in a December (UTC) of any year."""
     return filters.filter_month(_ratings(spark, folder), 12, "UTC")
 
 
 def join_has_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Comedy catalog rows with at least one rating of 3 or more."""
     return genres.join_has_rating(_ratings(spark, folder), _movies(spark, folder))
 
 
 def rating_local_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rating's UTC wall-clock time, date and month."""
     return profiles.rating_local_time(_ratings(spark, folder), "UTC")
 
 
@@ -178,62 +192,77 @@ def rating_local_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def movie_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile row per rated movie id."""
     return profiles.movie_rating_summary(_ratings(spark, folder))
 
 
 def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile row per known user."""
     return profiles.user_activity_summary(_ratings(spark, folder))
 
 
 def rating_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and share of each rating value."""
     return profiles.rating_histogram(_ratings(spark, folder))
 
 
 def rating_count_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings per UTC calendar month of any year, unknown times apart."""
     return profiles.rating_count_by_month(_ratings(spark, folder))
 
 
 def movie_ratings_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings count and mean per movie id and UTC year."""
     return profiles.movie_ratings_by_year(_ratings(spark, folder))
 
 
 def orphan_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Rated movie ids missing from the catalog, most rated first."""
     return profiles.orphan_ratings(_ratings(spark, folder), _movies(spark, folder))
 
 
 def unrated_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows of movies nobody rated."""
     return profiles.unrated_movies(_ratings(spark, folder), _movies(spark, folder))
 
 
 def top_raters(spark: SparkSession, folder: str) -> DataFrame:
+    """The 25 users with the most ratings."""
     return rankings.top_raters(_ratings(spark, folder))
 
 
 def top_rated_min_count(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 best-averaged movies among those with at least 50 ratings."""
     return rankings.top_rated_min_count(_ratings(spark, folder))
 
 
 def most_rated_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 most rated movies of each UTC calendar month."""
     return rankings.most_rated_per_month(_ratings(spark, folder))
 
 
 def sample_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """A reproducible 1% Bernoulli sample of the ratings rows."""
     return profiles.sample_ratings(_ratings(spark, folder), 0.01, seed=42)
 
 
 def approx_count_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct known users."""
     return profiles.approx_count_distinct_users(_ratings(spark, folder))
 
 
 def approx_distinct_raters_per_movie(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct known users per movie id."""
     return profiles.approx_distinct_raters_per_movie(_ratings(spark, folder))
 
 
 def approx_median_rating_per_movie(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median rating and exact row count per movie id."""
     return profiles.approx_median_rating_per_movie(_ratings(spark, folder))
 
 
 def approx_most_rated(spark: SparkSession, folder: str) -> DataFrame:
+    """The 25 most rated movie ids with their counts."""
     return rankings.approx_most_rated(_ratings(spark, folder))
 
 
@@ -241,26 +270,32 @@ def approx_most_rated(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def genre_count_rated_all_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """Per genre name, movies rated 3 or more and movies catalogued."""
     return genres.genre_count_rated_all_genres(_ratings(spark, folder), _movies(spark, folder))
 
 
 def most_rated_per_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 most rated movies of each genre name."""
     return genres.most_rated_per_genre(_ratings(spark, folder), _movies(spark, folder))
 
 
 def top_rated_per_genre_in_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 best December averages of each genre name."""
     return genres.top_rated_per_genre_in_month(_ratings(spark, folder), _movies(spark, folder))
 
 
 def genre_average_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings count and mean per genre name."""
     return genres.genre_average_rating(_ratings(spark, folder), _movies(spark, folder))
 
 
 def genre_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies carrying each pair of genre names."""
     return genres.genre_cooccurrence(_movies(spark, folder))
 
 
 def genre_month_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings by genre name and UTC month with all totals."""
     return genres.genre_month_cube(_ratings(spark, folder), _movies(spark, folder))
 
 
@@ -270,6 +305,7 @@ def genre_month_cube_athens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_genre_preferences(spark: SparkSession, folder: str) -> DataFrame:
+    """Per known user and genre name: count, mean and share."""
     return genres.user_genre_preferences(_ratings(spark, folder), _movies(spark, folder))
 
 
@@ -277,14 +313,17 @@ def user_genre_preferences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows affected by each known catalog defect."""
     return catalog.catalog_quality_report(_movies(spark, folder))
 
 
 def movies_per_release_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct catalogued movies per release year in the title."""
     return catalog.movies_per_release_year(_movies(spark, folder))
 
 
 def rating_by_release_decade(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings count and mean per release decade of the rated movie."""
     return catalog.rating_by_release_decade(_ratings(spark, folder), _movies(spark, folder))
 
 
@@ -319,6 +358,7 @@ def load_ratings_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The malformed lines of the ratings drop, as stored."""
     return text.quarantined_rating_lines(_rating_lines(spark, folder))
 
 
@@ -335,10 +375,12 @@ def load_movies_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_movie_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The malformed lines of the catalog drop, as stored."""
     return text.quarantined_movie_lines(_movie_lines(spark, folder))
 
 
 def repeated_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the ratings drop delivered more than once."""
     return catalog.repeated_lines(_rating_lines(spark, folder))
 
 
@@ -396,16 +438,19 @@ def sink_count_sentence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reports_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the four title and count reports from the typed tables; read them back."""
     return jobs.reports_from_tables(spark, _ratings(spark, folder), _movies(spark, folder), fresh_dir(spark, "reports"))
 
 
 def title_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Drops in, four analyses, four text reports out; the report lines read back."""
     return jobs.title_report_job(
         spark, _rating_lines(spark, folder), _movie_lines(spark, folder), fresh_dir(spark, "title_report_job")
     )
 
 
 def tuple_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Drops in, three record-matched analyses, tuple reports out; the lines read back."""
     return jobs.tuple_report_job(
         spark, _rating_lines(spark, folder), _movie_lines(spark, folder), fresh_dir(spark, "tuple_report_job")
     )
@@ -432,6 +477,7 @@ def most_rated_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def december_average_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the ratings table through per-movie December averages; the final state."""
     out = fresh_dir(spark, "december_average_stream")
     rating_streams.start_month_averages(
         _ratings_stream(spark, folder), f"{out}/result", f"{out}/checkpoint"
@@ -440,18 +486,21 @@ def december_average_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_rating_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the ratings table through per-day counts; the final state."""
     out = fresh_dir(spark, "daily_rating_counts_stream")
     rating_streams.start_daily_counts(_ratings_stream(spark, folder), f"{out}/result", f"{out}/checkpoint").awaitTermination()
     return rating_streams.read_daily_counts(spark, f"{out}/result")
 
 
 def hourly_counts_with_watermark_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the ratings table through hourly per-movie counts closed by a watermark."""
     out = fresh_dir(spark, "hourly_counts_stream")
     rating_streams.start_hourly_counts(_ratings_stream(spark, folder), f"{out}/result", f"{out}/checkpoint").awaitTermination()
     return rating_streams.read_hourly_counts(spark, f"{out}/result")
 
 
 def dedup_ratings_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the ratings table through exact de-duplication; the rows let through."""
     out = fresh_dir(spark, "dedup_ratings_stream")
     rating_streams.start_dedup(_ratings_stream(spark, folder), f"{out}/result", f"{out}/checkpoint").awaitTermination()
     return spark.read.schema(schemas.RATINGS).parquet(f"{out}/result")
@@ -490,14 +539,17 @@ def cast_numeric(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def epoch_to_datetime(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rating's UTC wall-clock time."""
     return profiles.rating_local_time(_ratings(spark, folder)).select("movie_id", "ts", "local_time")
 
 
 def epoch_to_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rating's UTC calendar date."""
     return profiles.rating_local_time(_ratings(spark, folder)).select("movie_id", "ts", "local_date")
 
 
 def epoch_to_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rating's UTC calendar month."""
     return profiles.rating_local_time(_ratings(spark, folder)).select("movie_id", "ts", "month")
 
 
