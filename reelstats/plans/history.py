@@ -24,8 +24,10 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
 
     The row with the largest time wins, an unknown time (0) counting as older
     than any other, and among equal times the highest rating. n_versions counts
-    the pair's rows. The winner is a ``max`` over a struct, a partial aggregate,
-    so a pair rated many times is reduced map-side.
+    the pair's rows. The winner is a ``max`` over a struct. Spark runs it as a
+    sort-based aggregate, slower per row than a hash aggregate of numbers, but
+    it keeps the map-side partial step, so a pair rated a great many times is
+    reduced before the shuffle instead of landing whole in one task.
     """
     rows = ratings.where(F.col("user_id").isNotNull()).select(
         "user_id", "movie_id", _latest_key().alias("_key"), F.lit(1).cast("long").alias("n_versions")

@@ -21,6 +21,15 @@ def test_global_rank_matches_sorting(spark):
     assert {r["movie_id"]: r["rank"] for r in got} == expected
 
 
+def test_global_rank_over_many_partitions_with_ties(spark):
+    rnd = random.Random(11)
+    rows = [(i, rnd.randint(0, 3)) for i in range(20000)]
+    df = spark.createDataFrame(rows, "movie_id bigint, n_ratings bigint").repartition(13)
+    got = ranking.global_rank(df, [F.desc("n_ratings"), F.asc("movie_id")]).select("movie_id", "rank")
+    expected = {mid: pos + 1 for pos, (mid, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
+    assert dict(map(tuple, got.collect())) == expected
+
+
 def test_top_k_per_group_matches_brute_force(spark):
     rnd = random.Random(3)
     rows = [(rnd.choice("abc"), i, rnd.randint(0, 5)) for i in range(500)]
