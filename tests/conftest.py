@@ -42,6 +42,14 @@ def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+def tables_folder(data_dir: str, name: str) -> str:
+    """The folder of one table set below TEST_DATA_DIR; the test is skipped when it is absent."""
+    folder = os.path.join(data_dir, name)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {name} tables under TEST_DATA_DIR")
+    return folder
+
+
 def duck_connection(folder: str):
     """DuckDB with each table of ``folder`` registered as a view under its name."""
     con = duckdb.connect()

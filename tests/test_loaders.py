@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelstats import schemas
 from reelstats.plans import storage
 from reelstats.sources import text
-from tests.conftest import scratch_dir
+from tests.conftest import scratch_dir, tables_folder
 
 
 def lines_frame(spark, lines):
@@ -159,7 +159,7 @@ def test_read_text_lines_numbers_in_order(spark):
 
 
 def test_load_drop_writes_rows_and_quarantine(spark, data_dir):
-    lines = spark.read.parquet(f"{data_dir}/odd/rating_lines.parquet")
+    lines = spark.read.parquet(f"{tables_folder(data_dir, 'odd')}/rating_lines.parquet")
     out = f"{scratch_dir()}/loaded"
     text.load_drop(text.parse_rating_lines(lines), text.RATING_COLUMNS, out)
     typed = text.read_loaded(spark, out, schemas.LOADED_RATINGS)
