@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstats.functions import text as T
+from reelstats.functions.format import count_sentence, id_count_title_tuple, title_average_tuple
 from reelstats.functions.time import epoch_to_local_date, epoch_to_local_time, epoch_to_month, epoch_to_year
 
 ZONES = ["UTC", "Europe/Athens", "America/New_York", "Australia/Sydney", "Asia/Kolkata"]
@@ -119,3 +120,26 @@ def test_parse_integer(spark, text, value):
 def test_parse_number(spark, text, value):
     got = spark.createDataFrame([(text,)], "s string").select(T.parse_number(F.col("s")).alias("v")).first()["v"]
     assert got == value
+
+
+@pytest.mark.parametrize(
+    "n, noun, threshold, text",
+    [
+        (2, "comedies", 3.0, "2 comedies were rated with 3 or more points."),
+        (0, "comedies", 3, "0 comedies were rated with 3 or more points."),
+        (7, "romances", 4.5, "7 romances were rated with 4.5 or more points."),
+    ],
+)
+def test_count_sentence(spark, n, noun, threshold, text):
+    df = spark.createDataFrame([(n,)], "n_movies bigint")
+    assert df.select(count_sentence("n_movies", noun, threshold).alias("t")).first()["t"] == text
+
+
+def test_tuple_lines(spark):
+    df = spark.createDataFrame([(1, 4, "Ledger, The (1990)", 13 / 3), (2, 1, None, 0.5)],
+                               "movie_id bigint, n_ratings bigint, title string, avg_rating double")
+    rows = df.select(id_count_title_tuple().alias("a"), title_average_tuple().alias("b")).collect()
+    assert [(r["a"], r["b"]) for r in rows] == [
+        ("(1,(4,Ledger, The (1990)))", "(Ledger, The (1990),4.3333335)"),
+        ("(2,(1,))", "(,0.5)"),
+    ]
