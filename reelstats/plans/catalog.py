@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelstats.functions.text import NO_GENRES, RELEASE_YEAR_PATTERN, release_year
 from reelstats.operators.aggregates import rating_totals
 from reelstats.sources.text import LOAD_MOVIES_SQL
+from reelstats.streaming.results import latest_version, read_latest_version, version_writer
 
 CATALOG_CHECKS = [
     "repeated_id",
@@ -118,6 +120,34 @@ def upsert_catalog(current: DataFrame | None, loaded: DataFrame) -> DataFrame:
     ).select("movie_id", "_latest.title", "_latest.genres", "_latest.line_id", "n_lines")
 
 
+CATALOG_TABLE = T.StructType(
+    [
+        T.StructField("movie_id", T.LongType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("genres", T.StringType()),
+        T.StructField("line_id", T.LongType()),
+        T.StructField("n_lines", T.IntegerType()),
+    ]
+)
+
+
+def apply_catalog_lines(spark: SparkSession, table_root: str, loaded: DataFrame) -> DataFrame:
+    """Upsert parsed catalog lines into the catalog table kept under ``table_root``.
+
+    The table is versioned: the newest committed version is read, the lines
+    are merged with :func:`upsert_catalog`, and the result is written as the
+    next version; earlier versions stay as they are. Replaying lines already
+    applied writes a version equal to the previous one. Returns the new version.
+    """
+    latest = latest_version(spark, table_root)
+    current = None if latest is None else read_latest_version(spark, table_root, CATALOG_TABLE)
+    merged = upsert_catalog(current, loaded).select(
+        *[F.col(f.name).cast(f.dataType) for f in CATALOG_TABLE.fields]
+    )
+    version_writer(table_root)(merged, 0 if latest is None else latest[0] + 1)
+    return read_latest_version(spark, table_root, CATALOG_TABLE)
+
+
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Line texts delivered more than once, compared byte for byte.
 

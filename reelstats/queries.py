@@ -330,9 +330,7 @@ def rating_by_release_decade(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_latest_from_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the catalog drop into a latest-catalog table and read the table back."""
     loaded = text.movies_from_lines(_movie_lines(spark, folder))
-    out = fresh_dir(spark, "catalog_latest")
-    catalog.upsert_catalog(None, loaded).write.parquet(out)
-    return spark.read.parquet(out).select("movie_id", "title", "genres", "line_id", F.col("n_lines").cast("int"))
+    return catalog.apply_catalog_lines(spark, fresh_dir(spark, "catalog_latest"), loaded)
 
 
 def current_ratings(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,17 +34,23 @@ def version_writer(root: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_latest_version(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The newest committed version of a result table written by :func:`version_writer`."""
+def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    """(version, attempt) of the newest committed version under ``root``, or None."""
     try:
         markers = spark.read.schema(MARKER).option("recursiveFileLookup", "true").parquet(f"{root}/committed")
         latest = markers.orderBy(F.desc("version"), F.asc("attempt")).limit(1).collect()
     except AnalysisException:
-        # No batch has committed yet.
+        # Nothing has committed yet.
         latest = []
-    if not latest:
+    return (latest[0]["version"], latest[0]["attempt"]) if latest else None
+
+
+def read_latest_version(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The newest committed version of a result table written by :func:`version_writer`."""
+    latest = latest_version(spark, root)
+    if latest is None:
         return spark.createDataFrame([], schema)
-    version, attempt = latest[0]["version"], latest[0]["attempt"]
+    version, attempt = latest
     return spark.read.schema(schema).parquet(f"{root}/data/version={version}/attempt={attempt}")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelstats.operators import aggregates, joins, ranking
 from reelstats.plans import catalog, history
 from reelstats.sources import text
+from tests.conftest import scratch_dir
 from tests.helpers import multiset
 
 
@@ -106,3 +107,17 @@ def test_upsert_catalog_replay_leaves_table_unchanged(spark):
         (1, "A2 (1990)", "Drama|War", 3, 2),
         (2, "B3 (1991)", "Comedy", 5, 2),
     ]
+
+
+def test_catalog_table_versions_survive_replay(spark):
+    root = f"{scratch_dir()}/catalog"
+    lines = spark.createDataFrame(
+        [(1, "1::A (1990)::Drama"), (2, "2::B (1991)::Comedy"), (3, "1::A2 (1990)::Drama|War")],
+        "line_id bigint, line string",
+    )
+    first = sorted(map(tuple, catalog.apply_catalog_lines(spark, root, text.movies_from_lines(lines)).collect()))
+    replay = sorted(map(tuple, catalog.apply_catalog_lines(spark, root, text.movies_from_lines(lines)).collect()))
+    assert first == replay == [(1, "A2 (1990)", "Drama|War", 3, 2), (2, "B (1991)", "Comedy", 2, 1)]
+    more = spark.createDataFrame([(4, "3::C (1992)::War")], "line_id bigint, line string")
+    grown = sorted(map(tuple, catalog.apply_catalog_lines(spark, root, text.movies_from_lines(more)).collect()))
+    assert grown == first + [(3, "C (1992)", "War", 4, 1)]
