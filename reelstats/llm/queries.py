@@ -1,12 +1,41 @@
-"""Named queries over a folder of tables: each applies one text operator to its whole table."""
+"""Named queries over a folder of tables: each applies one text operator to its whole table.
+
+Tokenizer files are found in the folder that TOKENIZER_DIR names.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelstats.llm import pieces, token_shards
 from reelstats.llm.near_duplicates import near_duplicates
 
 
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/documents.parquet")
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_token_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's byte-level BPE ids lie in the written shards, with a checksum of the ids read back."""
+    manifest = token_shards.write_token_shards(_documents(spark, folder), _tokenizer("byte_bpe_50k.json"), end_id=2)
+    return token_shards.summarize_shards(manifest).withColumnRenamed("key", "doc_id")
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of the text decoded from them."""
+    model = pieces.load_model(_tokenizer("piece_bpe_32k.model"))
+    coded = pieces.decode_pieces(pieces.encode_pieces(_documents(spark, folder), model), model)
+    joined = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(joined, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of documents that share at least 85 % of their three-word shingles."""
-    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), shingle_words=3, similarity_percent=85)
+    return near_duplicates(_documents(spark, folder), shingle_words=3, similarity_percent=85)
