@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm import pieces, token_shards
+from reelstats.llm.benchmark_overlap import benchmark_overlap
 from reelstats.llm.near_duplicates import near_duplicates
 
 
@@ -22,6 +23,20 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def benchmark_overlap_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat ten-word passages of the benchmark, and of how many items."""
+    found = benchmark_overlap(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    n_hit = F.size("hits").cast("long")
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
 def document_token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's byte-level BPE ids lie in the written shards, with a checksum of the ids read back."""
     manifest = token_shards.write_token_shards(_documents(spark, folder), _tokenizer("byte_bpe_50k.json"), end_id=2)
