@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelstats.llm import pieces, token_shards
 from reelstats.llm.benchmark_overlap import benchmark_overlap
 from reelstats.llm.near_duplicates import near_duplicates
+from reelstats.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,6 +44,15 @@ def document_token_shards(spark: SparkSession, folder: str) -> DataFrame:
     return token_shards.summarize_shards(manifest).withColumnRenamed("key", "doc_id")
 
 
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score by a model that never saw the labels of one document in five."""
+    documents, labels = _documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = fit_toxicity(documents, labels.where(~held_out))
+    scored = score_toxicity(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's SentencePiece ids and of the text decoded from them."""
     model = pieces.load_model(_tokenizer("piece_bpe_32k.model"))
