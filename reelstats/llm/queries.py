@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelstats.llm import pieces, token_shards
 from reelstats.llm.benchmark_overlap import benchmark_overlap
+from reelstats.llm.language import fit_languages, identify_languages
 from reelstats.llm.near_duplicates import near_duplicates
 from reelstats.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -44,6 +45,14 @@ def document_token_shards(spark: SparkSession, folder: str) -> DataFrame:
     return token_shards.summarize_shards(manifest).withColumnRenamed("key", "doc_id")
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language by a model that never saw one document in four."""
+    documents = _documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = identify_languages(documents, fit_languages(documents.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity score by a model that never saw the labels of one document in five."""
     documents, labels = _documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
