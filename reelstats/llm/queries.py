@@ -7,13 +7,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm import pieces, token_shards
 from reelstats.llm.benchmark_overlap import benchmark_overlap
 from reelstats.llm.language import fit_languages, identify_languages
 from reelstats.llm.near_duplicates import near_duplicates
+from reelstats.llm.personal_data import KINDS, fit_personal_data, personal_data_spans
 from reelstats.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -39,6 +40,21 @@ def benchmark_overlap_of_documents(spark: SparkSession, folder: str) -> DataFram
     )
 
 
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found in each document: counts and a digest of the certain spans, and all spans."""
+    documents = _documents(spark, folder)
+    found = documents.select("doc_id", personal_data_spans(fit_personal_data(documents))("text").alias("found"))
+    certain = F.filter("found", lambda span: span.certain)
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(number, KINDS), F.sha2(listed(certain), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
 def document_token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's byte-level BPE ids lie in the written shards, with a checksum of the ids read back."""
     manifest = token_shards.write_token_shards(_documents(spark, folder), _tokenizer("byte_bpe_50k.json"), end_id=2)
