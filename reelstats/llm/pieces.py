@@ -9,7 +9,7 @@ back by position.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -88,10 +88,13 @@ def decoder(model: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return decode
 
 
-def encode_pieces(documents: DataFrame, model: bytes, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, ids): the piece ids of every whole text, as the library's own encode gives them; none for null and empty texts."""
-    rows = documents.select(id_column, text_column)
-    return rows.mapInArrow(encoder(model), T.StructType([rows.schema[0], T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+def encode_pieces(documents: DataFrame, model: bytes, *, kept: Sequence[str] = ("doc_id",), text_column: str = "text") -> DataFrame:
+    """The `kept` columns and `ids`: the piece ids of every whole text, as the library's own encode gives them.
+
+    Null and empty texts have none; repeated rows each return a row.
+    """
+    rows = documents.select(*kept, text_column)
+    return rows.mapInArrow(encoder(model), T.StructType([*rows.schema[:-1], T.StructField("ids", T.ArrayType(T.IntegerType()))]))
 
 
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
