@@ -15,6 +15,7 @@ from reelstats.llm.benchmark_overlap import benchmark_overlap
 from reelstats.llm.language import fit_languages, identify_languages
 from reelstats.llm.near_duplicates import near_duplicates
 from reelstats.llm.personal_data import KINDS, fit_personal_data, personal_data_spans
+from reelstats.llm.token_counts import count_tokens, zipf_vocabulary
 from reelstats.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -86,6 +87,11 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(joined, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens each document has under a unigram model of the SentencePiece vocabulary."""
+    return count_tokens(_documents(spark, folder), zipf_vocabulary(_tokenizer("piece_bpe_32k.model")))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of documents that share at least 85 % of their three-word shingles."""
     return near_duplicates(_documents(spark, folder), shingle_words=3, similarity_percent=85)

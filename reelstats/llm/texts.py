@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -94,11 +94,15 @@ class SpanHasher:
             up[0] = down[0] = 1
             self._up, self._down = np.cumprod(up), np.cumprod(down)
 
-    def __call__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def over(self, data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """A function from starts and ends to the hashes of those spans of `data`."""
         self._grow(max(len(data) + 1, BLOCK_BYTES))
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(self._symbols[data] * self._up[: len(data)], out=sums[1:])
-        return mixed((sums[ends] - sums[starts]) * self._down[starts] + (ends - starts).astype(np.uint64))
+        return lambda starts, ends: mixed((sums[ends] - sums[starts]) * self._down[starts] + (ends - starts).astype(np.uint64))
+
+    def __call__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return self.over(data)(starts, ends)
 
 
 def runs(counts: np.ndarray) -> np.ndarray:
