@@ -61,8 +61,8 @@ def collect_by_movie(ratings: DataFrame) -> DataFrame:
     (movie, value) with partial aggregation; the list is then rebuilt from the
     sorted (value, count) runs. Only the runs are shuffled, never a hot movie's
     individual rows, and the list still holds every rating, repeats included.
-    A single list is one row, so it is bounded by Spark's array size
-    (2^31 - 1 elements); beyond that, use :func:`rating_runs_by_movie`.
+    A single list is one row, which Spark bounds at 2 GiB (some 268 million
+    ratings); beyond that, use :func:`rating_runs_by_movie`.
     """
     runs = rating_runs_by_movie(ratings)
     per_movie = runs.groupBy("movie_id").agg(

@@ -18,8 +18,6 @@ from pyspark.sql import types as T
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 # A key is hot when it holds more than this share of the fact rows.
 HOT_KEY_SHARE = 0.001
-# At most this many hot keys are looked for (1 / HOT_KEY_SHARE can hold no more).
-MAX_HOT_KEYS = 1000
 # Number of tasks a hot key is spread over.
 SALT_BUCKETS = 64
 
@@ -38,13 +36,15 @@ def ids_with(df: DataFrame, key: str = "movie_id") -> DataFrame:
 
 
 def estimated_bytes(df: DataFrame) -> tuple[int, int]:
-    """Row count and total bytes of the string columns plus 8 per other column."""
+    """Row count and total bytes: those of texts, those of arrays and structs as JSON, and 8 per other column."""
     sizes = [F.count(F.lit(1)).alias("rows")]
     width = 0
     string_lengths = []
     for f in df.schema.fields:
         if isinstance(f.dataType, T.StringType):
             string_lengths.append(F.coalesce(F.sum(F.octet_length(f.name)), F.lit(0)))
+        elif isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            string_lengths.append(F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(f.name)))), F.lit(0)))
         else:
             width += 8
     row = df.agg(*sizes, *[c.alias(f"s{i}") for i, c in enumerate(string_lengths)]).first()
@@ -52,17 +52,17 @@ def estimated_bytes(df: DataFrame) -> tuple[int, int]:
     return row["rows"], int(total)
 
 
-def hot_keys(facts: DataFrame, key: str, share: float = HOT_KEY_SHARE, limit: int = MAX_HOT_KEYS) -> list:
-    """Keys holding more than ``share`` of the fact rows (at most ``limit`` of them).
+def hot_keys(facts: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
+    """Keys holding more than ``share`` of the fact rows, of which there are fewer than 1 / ``share``.
 
     Counting uses partial aggregation and is done once: the per-key counts (one
-    row per key) are checkpointed, then give both the total and the ``limit``
-    largest counts, which are all that reaches the driver.
+    row per key) are checkpointed, then give both the total and the largest
+    counts, which are all that reaches the driver.
     """
     counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
     total = counts.agg(F.sum("_n")).first()[0] or 0
-    top = counts.orderBy(F.desc("_n")).limit(limit).collect()
-    return [r[key] for r in top if r[key] is not None and r["_n"] > total * share]
+    top = counts.where(F.col(key).isNotNull() & (F.col("_n") > total * share)).collect()
+    return [r[key] for r in top]
 
 
 def runtime_skew_handling(spark) -> bool:
@@ -102,7 +102,11 @@ def skew_safe_join(
         return facts.join(F.broadcast(dims), key, how)
     if salt is None:
         salt = not runtime_skew_handling(facts.sparkSession)
-    hot = hot_keys(facts, key) if salt else []
+    if not salt:
+        # Adaptive execution only splits joins whose sides are both shuffled for
+        # the join itself, which an aggregate keyed alike would not be.
+        return facts.join(dims.checkpoint(), key, how)
+    hot = hot_keys(facts, key)
     if not hot:
         return facts.join(dims, key, how)
     is_hot = F.col(key).isin(hot)

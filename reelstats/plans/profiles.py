@@ -110,10 +110,12 @@ def rating_local_time(ratings: DataFrame, tz: str = "UTC") -> DataFrame:
 def sample_ratings(ratings: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Each row, each repeated copy separately, kept with probability ``fraction``.
 
-    Bernoulli sampling inside each task; the same seed over the same input
-    files gives the same rows.
+    A row is kept by a hash of the seed, its file's name and its place in the
+    file, so the same seed over the same files gives the same rows however the
+    files are split into tasks. ``ratings`` must be read from files.
     """
-    return ratings.sample(withReplacement=False, fraction=fraction, seed=seed)
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 32))
+    return ratings.where(drawn < int(fraction * (1 << 32)))
 
 
 def approx_count_distinct_users(ratings: DataFrame, rsd: float = 0.005) -> DataFrame:
