@@ -30,8 +30,8 @@ def split_at(ratings: DataFrame, cutoff_ts: int) -> tuple[DataFrame, DataFrame]:
 
 
 def quantile_cutoff(ratings: DataFrame, share: float = 0.8) -> int:
-    """The time before which about ``share`` of the ratings of known time were given."""
-    return int(ratings.where(F.col("ts") != 0).agg(F.percentile_approx("ts", share, 10000)).first()[0])
+    """The time before which about ``share`` of the ratings of known time were given; 0 if there are none."""
+    return int(ratings.where(F.col("ts") != 0).agg(F.percentile_approx("ts", share, 10000)).first()[0] or 0)
 
 
 class BiasModel(NamedTuple):
@@ -48,17 +48,18 @@ def fit_biases(
 ) -> BiasModel:
     """Global mean, per-movie biases (movie_id, movie_bias) and per-user biases (user_id, user_bias).
 
-    The training ratings are read once, into (user, movie) totals; the movie
-    totals, the mean and the user residuals all derive from those. Movie biases
+    The training ratings are read once, into checkpointed (user, movie) totals;
+    the movie totals, the mean and the user residuals all derive from those. The
+    mean of no ratings is taken as 0. Movie biases
     also cover catalogued movies without training ratings, through the mean
     bias of the genres they carry.
     """
     pairs = train.groupBy("user_id", "movie_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
-    )
+    ).checkpoint()
     per_movie = pairs.groupBy("movie_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
     totals = per_movie.agg(F.sum("n"), F.sum("s")).first()
-    mean = totals[1] / totals[0]
+    mean = totals[1] / totals[0] if totals[0] else 0.0
     mu = F.lit(float(mean))
     rated = per_movie.select(
         "movie_id", ((F.col("s") - F.col("n") * mu) / (F.col("n") + movie_shrink)).alias("movie_bias")
@@ -83,7 +84,7 @@ def fit_biases(
             / (F.sum("n") + user_shrink)
         ).alias("user_bias")
     ).checkpoint()
-    return BiasModel(float(mean), int(totals[0]), movie_bias, user_bias)
+    return BiasModel(float(mean), int(totals[0] or 0), movie_bias, user_bias)
 
 
 def predict(ratings: DataFrame, mean: float, movie_bias: DataFrame, user_bias: DataFrame) -> DataFrame:

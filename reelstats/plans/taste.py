@@ -3,59 +3,46 @@
 A user's feature for a genre is the user's average rating in that genre minus
 the user's overall average (0 for genres the user never rated), so clusters
 reflect which genres a user prefers rather than how generously they rate.
-Spark ML's k-means iterates until the centers stop moving (tolerance 0) or
-``max_iter`` rounds; each round is one distributed pass over the user vectors.
+Genres are hashed to a fixed number of features, so odd genre names neither
+widen the table nor get lost.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.plans.genres import user_genre_preferences
 
+GENRE_FEATURES = 128
 
-def user_genre_features(ratings: DataFrame, movies: DataFrame) -> tuple[DataFrame, list[str]]:
-    """One row per user with a column ``g<i>`` per genre name, and the list of those names.
 
-    The genre names form the catalog's vocabulary, a few dozen values; they are
-    the pivot columns.
-    """
-    prefs = user_genre_preferences(ratings, movies)
+def user_genre_features(ratings: DataFrame, movies: DataFrame, size: int = GENRE_FEATURES) -> DataFrame:
+    """One row per user: user_id and ``features``, a vector of ``size`` leanings; genres that share a place add up."""
+    prefs = user_genre_preferences(ratings, movies).checkpoint()
     overall = prefs.groupBy("user_id").agg(
         (F.sum(F.col("avg_rating") * F.col("n_ratings")) / F.sum("n_ratings")).alias("_user_avg")
     )
-    centered = prefs.join(overall, "user_id").select(
-        "user_id", "genre", (F.col("avg_rating") - F.col("_user_avg")).alias("lean")
-    )
-    names = sorted(r["genre"] for r in prefs.select("genre").distinct().collect())
-    # Pivot on the position of the name: names may differ only in case, which
-    # column resolution would not tell apart.
-    position = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("genre")).cast("int")
-    wide = (
-        centered.withColumn("_pos", position)
-        .groupBy("user_id")
-        .pivot("_pos", list(range(1, len(names) + 1)))
-        .agg(F.first("lean"))
-        .fillna(0.0)
-    )
-    return wide.select("user_id", *[F.col(f"`{i + 1}`").alias(f"g{i}") for i in range(len(names))]), names
+    place = F.pmod(F.xxhash64("genre"), F.lit(size)).cast("int")
+    leanings = prefs.join(overall, "user_id").groupBy("user_id", place.alias("place")).agg(F.sum(F.col("avg_rating") - F.col("_user_avg")).alias("lean"))
+    by_place = leanings.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("place", "lean"))).alias("by_place"))
+    filled = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda k: F.coalesce(F.element_at("by_place", k), F.lit(0.0)))
+    return by_place.select("user_id", array_to_vector(filled).alias("features"))
 
 
-def taste_clusters(
-    ratings: DataFrame, movies: DataFrame, k: int = 8, max_iter: int = 50, seed: int = 7
-) -> DataFrame:
-    """Each known user with a cluster number: user_id, cluster."""
-    wide, names = user_genre_features(ratings, movies)
+def taste_clusters(ratings: DataFrame, movies: DataFrame, k: int = 8, max_iter: int = 1000, seed: int = 7) -> DataFrame:
+    """Each known user with a cluster number: user_id, cluster.
+
+    K-means goes on until the centers no longer move; RuntimeError if they still do after ``max_iter`` rounds.
+    """
     # k-means passes over the vectors once per round: checkpoint them so each
     # round reads the vectors rather than recomputing the preferences.
-    wide = wide.checkpoint()
-    if not names:
-        return wide.select("user_id", F.lit(0).alias("cluster"))
-    vectors = VectorAssembler(inputCols=[f"g{i}" for i in range(len(names))], outputCol="features").transform(wide)
-    model = KMeans(k=k, maxIter=max_iter, tol=0.0, seed=seed, featuresCol="features", predictionCol="cluster").fit(
-        vectors
-    )
+    vectors = user_genre_features(ratings, movies).checkpoint()
+    if vectors.isEmpty():
+        return vectors.select("user_id", F.lit(0).alias("cluster"))
+    model = KMeans(k=k, maxIter=max_iter, tol=0.0, seed=seed, predictionCol="cluster").fit(vectors)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"user clusters have not settled after {max_iter} rounds")
     return model.transform(vectors).select("user_id", F.col("cluster").cast("int"))

@@ -65,3 +65,16 @@ def test_taste_clusters_separate_opposite_tastes(structured):
     first = {clusters[u] for u in range(30)}
     second = {clusters[u] for u in range(30, 60)}
     assert len(first) == 1 and len(second) == 1 and first != second
+
+
+def test_clusters_that_have_not_settled_are_refused(structured):
+    ratings, movies = structured
+    with pytest.raises(RuntimeError, match="not settled"):
+        taste.taste_clusters(ratings, movies, k=8, max_iter=1)
+
+
+def test_models_of_no_ratings(structured):
+    ratings, movies = structured
+    row = prediction.evaluate(ratings.limit(0), movies).first()
+    assert (row.n_train, row.n_test, row.rmse) == (0, 0, None)
+    assert taste.taste_clusters(ratings.limit(0), movies).count() == 0
