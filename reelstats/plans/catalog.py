@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,7 +12,7 @@ from pyspark.sql import types as T
 from reelstats.functions.text import NO_GENRES, RELEASE_YEAR_PATTERN, release_year
 from reelstats.operators.aggregates import rating_totals
 from reelstats.sources.text import LOAD_MOVIES_SQL
-from reelstats.streaming.results import latest_version, read_latest_version, version_writer
+from reelstats.streaming.results import apply_input
 
 CATALOG_CHECKS = [
     "repeated_id",
@@ -99,23 +102,15 @@ def latest_catalog(loaded: DataFrame) -> DataFrame:
     ).select("movie_id", "_latest.title", "_latest.genres", "_latest.line_id", "n_lines")
 
 
-def upsert_catalog(current: DataFrame | None, loaded: DataFrame) -> DataFrame:
-    """Merge newly parsed catalog lines into a latest-catalog table.
+def upsert_catalog(current: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Merge the parsed lines of a later drop into a latest-catalog table.
 
-    Lines are numbered in order of receipt, so a line of an id whose line_id is
-    not above the table's line_id for that id was applied before: it is
-    skipped, and replaying the same lines leaves the table unchanged. The new
-    lines of each id are reduced first, then combined with the table row.
+    Any line of the new drop replaces what earlier drops said of its id, as
+    line_id starts again in each drop; n_lines counts the lines of all drops.
     """
-    if current is None:
-        return latest_catalog(loaded)
-    seen = current.select("movie_id", F.col("line_id").alias("_seen"))
-    fresh = loaded.join(seen, "movie_id", "left").where(
-        F.col("_seen").isNull() | (F.col("line_id") > F.col("_seen"))
-    ).drop("_seen")
-    both = current.unionByName(latest_catalog(fresh))
-    return both.groupBy("movie_id").agg(
-        F.max_by(F.struct("title", "genres", "line_id"), "line_id").alias("_latest"),
+    listed = current.withColumn("_new", F.lit(0)).unionByName(latest_catalog(loaded).withColumn("_new", F.lit(1)))
+    return listed.groupBy("movie_id").agg(
+        F.max_by(F.struct("title", "genres", "line_id"), "_new").alias("_latest"),
         F.sum("n_lines").cast("int").alias("n_lines"),
     ).select("movie_id", "_latest.title", "_latest.genres", "_latest.line_id", "n_lines")
 
@@ -131,21 +126,79 @@ CATALOG_TABLE = T.StructType(
 )
 
 
-def apply_catalog_lines(spark: SparkSession, table_root: str, loaded: DataFrame) -> DataFrame:
-    """Upsert parsed catalog lines into the catalog table kept under ``table_root``.
+def apply_catalog_lines(spark: SparkSession, table_root: str, loaded: DataFrame, drop: str) -> DataFrame:
+    """Upsert the parsed lines of the drop named ``drop`` into the catalog table kept under ``table_root``.
+
+    Drops are applied in the order of their arrival; one that was applied before changes nothing.
+    """
+    return apply_input(spark, table_root, CATALOG_TABLE, drop, lambda current: upsert_catalog(current, loaded))
+
+
+HISTORY_TABLE = T.StructType(
+    [
+        T.StructField("movie_id", T.LongType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("genres", T.StringType()),
+        T.StructField("first_drop", T.IntegerType()),
+        T.StructField("last_drop", T.IntegerType()),
+        T.StructField("is_current", T.BooleanType()),
+    ]
+)
+
+
+def extend_history(history: DataFrame, loaded: DataFrame, drop: int) -> DataFrame:
+    """Catalog versions after a further drop that lists the whole catalog.
+
+    A current version that the drop repeats lasts on, one that it changes or no
+    longer lists ends with the drop before, and anything else listed begins.
+    """
+    listed = latest_catalog(loaded).select("movie_id", "title", "genres", F.lit(True).alias("_listed"))
+    open_versions = history.where("is_current")
+    same = [
+        F.col("o.movie_id").eqNullSafe(F.col("n.movie_id")),
+        F.col("o.title").eqNullSafe(F.col("n.title")),
+        F.col("o.genres").eqNullSafe(F.col("n.genres")),
+    ]
+    joined = open_versions.alias("o").join(listed.alias("n"), same, "full_outer")
+    still = F.coalesce(F.col("n._listed"), F.lit(False))
+    return history.where("NOT is_current").unionByName(
+        joined.select(
+            *[F.when(F.col("o.first_drop").isNotNull(), F.col(f"o.{c}")).otherwise(F.col(f"n.{c}")).alias(c) for c in ("movie_id", "title", "genres")],
+            F.coalesce("o.first_drop", F.lit(drop)).alias("first_drop"),
+            F.when(still, F.lit(drop)).otherwise(F.col("o.last_drop")).alias("last_drop"),
+            still.alias("is_current"),
+        )
+    )
+
+
+def apply_catalog_drop(spark: SparkSession, table_root: str, loaded: DataFrame, drop: int) -> DataFrame:
+    """Bring the catalog history under ``table_root`` up to date with drop number ``drop``; a drop given again changes nothing."""
+    return apply_input(spark, table_root, HISTORY_TABLE, f"drop {drop}", lambda history: extend_history(history, loaded, drop))
 
-    The table is versioned: the newest committed version is read, the lines
-    are merged with :func:`upsert_catalog`, and the result is written as the
-    next version; earlier versions stay as they are. Replaying lines already
-    applied writes a version equal to the previous one. Returns the new version.
+
+def titles_under_several_ids(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Titles that several movie ids carry, with the ratings those ids hold together.
+
+    Titles agree when their composed (NFC), lower-cased forms do, white space at
+    the ends aside and inner runs of it read as one. Columns: title (the first
+    spelling in code-point order), n_movies, first_movie_id, n_ratings, avg_rating.
     """
-    latest = latest_version(spark, table_root)
-    current = None if latest is None else read_latest_version(spark, table_root, CATALOG_TABLE)
-    merged = upsert_catalog(current, loaded).select(
-        *[F.col(f.name).cast(f.dataType) for f in CATALOG_TABLE.fields]
+
+    # Defined here so that it is shipped to the executors by value.
+    def folded(titles: pd.Series) -> pd.Series:
+        return titles.map(lambda title: " ".join(unicodedata.normalize("NFC", title).lower().split()), na_action="ignore").astype(object)
+
+    listed = movies.select("movie_id", "title", F.pandas_udf(folded, "string")("title").alias("_key")).where(F.col("_key") != "")
+    ids = listed.groupBy("_key", "movie_id").agg(F.min("title").alias("title"))
+    joined = ids.join(rating_totals(ratings, "movie_id"), "movie_id", "left")
+    found = joined.groupBy("_key").agg(
+        F.min("title").alias("title"),
+        F.count(F.lit(1)).alias("n_movies"),
+        F.min("movie_id").alias("first_movie_id"),
+        F.coalesce(F.sum("n_ratings"), F.lit(0)).alias("n_ratings"),
+        (F.sum("rating_sum") / F.sum("n_ratings")).alias("avg_rating"),
     )
-    version_writer(table_root)(merged, 0 if latest is None else latest[0] + 1)
-    return read_latest_version(spark, table_root, CATALOG_TABLE)
+    return found.where("n_movies >= 2").drop("_key")
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:

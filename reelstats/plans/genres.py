@@ -41,6 +41,14 @@ def genre_count_rated(
     return count_rows(subset.join(good, "movie_id", "left_semi"), "n_movies")
 
 
+def count_reaching(
+    maxima: DataFrame, movies: DataFrame, genre: str = "Comedy", threshold: float = 3.0, match: str = "genres"
+) -> DataFrame:
+    """:func:`genre_count_rated` from per-movie maxima (movie_id, max_rating)."""
+    subset = ids_with(filter_catalog(movies, genre, match))
+    return count_rows(subset.join(maxima.where(F.col("max_rating") >= threshold), "movie_id", "left_semi"), "n_movies")
+
+
 def genre_count_rated_by_max(
     ratings: DataFrame, movies: DataFrame, genre: str = "Comedy", threshold: float = 3.0
 ) -> DataFrame:
@@ -49,9 +57,7 @@ def genre_count_rated_by_max(
     Equal to :func:`genre_count_rated` (the existence form); kept as the
     aggregate-then-filter formulation of the question.
     """
-    reached = max_by_movie(ratings).where(F.col("max_rating") >= F.lit(float(threshold)))
-    subset = ids_with(filter_catalog(movies, genre, "genres"))
-    return count_rows(subset.join(reached, "movie_id", "inner"), "n_movies")
+    return count_reaching(max_by_movie(ratings), movies, genre, threshold)
 
 
 def join_has_rating(

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-CURRENT_COLUMNS = ["user_id", "movie_id", "rating", "ts", "n_versions"]
+from reelstats import schemas
+from reelstats.streaming.results import apply_input
+
+CURRENT_TABLE = T.StructType([*schemas.RATINGS.fields, T.StructField("n_versions", T.LongType())])
 
 
 def _latest_key():
@@ -44,6 +48,14 @@ def merge_current_ratings(current: DataFrame, ratings: DataFrame) -> DataFrame:
     return _reduce(old.unionByName(new))
 
 
+def apply_ratings(spark: SparkSession, table_root: str, ratings: DataFrame, delivery: str) -> DataFrame:
+    """Merge the ratings of the delivery named ``delivery`` into the current-ratings table under ``table_root``.
+
+    A delivery that was merged before changes nothing.
+    """
+    return apply_input(spark, table_root, CURRENT_TABLE, delivery, lambda current: merge_current_ratings(current, ratings))
+
+
 CURRENT_RATINGS_SQL = """
 SELECT user_id, movie_id,
        arg_max(rating, (ts <> 0, ts, rating)) AS rating,

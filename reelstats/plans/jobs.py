@@ -17,9 +17,10 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelstats import schemas
-from reelstats.plans.genres import GENRE_COUNT_RATED_RECORD_SQL, GENRE_COUNT_RATED_SQL, genre_count_rated
+from reelstats.plans.genres import GENRE_COUNT_RATED_RECORD_SQL, GENRE_COUNT_RATED_SQL, count_reaching
 from reelstats.plans.rankings import (
     MOST_RATED_IN_MONTH_SQL,
     MOST_RATED_SQL,
@@ -27,10 +28,10 @@ from reelstats.plans.rankings import (
     TOP_RATED_IN_MONTH_SQL,
     by_average_then_title,
     by_count_then_title,
-    most_rated,
-    most_rated_in_month,
-    top_rated_in_month,
+    rank_by_average,
+    rank_by_count,
 )
+from reelstats.plans.totals import movie_totals
 from reelstats.sinks.reports import (
     id_count_title_lines,
     id_count_title_lines_sql,
@@ -78,23 +79,37 @@ def load_drops(
     return ratings, movies
 
 
+def _answers(ratings: DataFrame, movies: DataFrame, match: str, tz: str) -> dict[str, DataFrame]:
+    """The four answers, all from one table of totals per movie that is made in one scan and checkpointed."""
+    totals = movie_totals(ratings, tz=tz).checkpoint()
+    december = totals.where("n_month > 0")
+    averages = december.select("movie_id", (F.col("month_sum") / F.col("n_month")).alias("avg_rating"))
+    return {
+        "most_rated": rank_by_count(totals, movies, 25),
+        "comedies": count_reaching(totals, movies, match=match),
+        "romances": rank_by_average(averages, movies, match=match),
+        "most_rated_december": rank_by_count(december.select("movie_id", F.col("n_month").alias("n_ratings")), movies, 10),
+    }
+
+
 def title_reports(ratings: DataFrame, movies: DataFrame, tz: str = "UTC") -> dict[str, DataFrame]:
     """The four title and count reports as (line_no, text) DataFrames."""
+    found = _answers(ratings, movies, "genres", tz)
     return {
-        "most_rated": title_lines(most_rated(ratings, movies), by_count_then_title()),
-        "comedies": sentence_lines(genre_count_rated(ratings, movies)),
-        "romances": title_lines(top_rated_in_month(ratings, movies, tz=tz), by_average_then_title()),
-        "most_rated_december": title_lines(most_rated_in_month(ratings, movies, tz=tz), by_count_then_title()),
+        "most_rated": title_lines(found["most_rated"], by_count_then_title()),
+        "comedies": sentence_lines(found["comedies"]),
+        "romances": title_lines(found["romances"], by_average_then_title()),
+        "most_rated_december": title_lines(found["most_rated_december"], by_count_then_title()),
     }
 
 
 def tuple_reports(ratings: DataFrame, movies: DataFrame, tz: str = "UTC") -> dict[str, DataFrame]:
     """The three tuple-style reports, with genres matched anywhere in the catalog record."""
-    romances = top_rated_in_month(ratings, movies, k=10, match="record", tz=tz)
+    found = _answers(ratings, movies, "record", tz)
     return {
-        "most_rated": id_count_title_lines(most_rated(ratings, movies), by_count_then_title()),
-        "comedies": sentence_lines(genre_count_rated(ratings, movies, match="record")),
-        "romances": title_average_lines(romances, by_average_then_title()),
+        "most_rated": id_count_title_lines(found["most_rated"], by_count_then_title()),
+        "comedies": sentence_lines(found["comedies"]),
+        "romances": title_average_lines(found["romances"], by_average_then_title()),
     }
 
 

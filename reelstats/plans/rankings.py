@@ -35,7 +35,8 @@ def by_average_then_title() -> list:
     return [F.desc("avg_rating"), F.asc("movie_id"), F.asc_nulls_first("title")]
 
 
-def _rank_then_attach(counts: DataFrame, movies: DataFrame, k: int | None) -> DataFrame:
+def rank_by_count(counts: DataFrame, movies: DataFrame, k: int | None) -> DataFrame:
+    """Movies of per-movie counts (movie_id, n_ratings) with titles, cut to k before the catalog is attached."""
     if k is None:
         joined = counts.join(movies.select("movie_id", "title"), "movie_id", "inner")
     else:
@@ -50,7 +51,7 @@ def most_rated(ratings: DataFrame, movies: DataFrame, k: int | None = 25) -> Dat
     before the catalog is attached; every catalog row of a kept id gives a row.
     With k None the whole ranking of catalogued movies is returned.
     """
-    return _rank_then_attach(count_by_movie(ratings), movies, k)
+    return rank_by_count(count_by_movie(ratings), movies, k)
 
 
 def most_rated_distinct_rows(ratings: DataFrame, movies: DataFrame, k: int = 25) -> DataFrame:
@@ -62,7 +63,7 @@ def most_rated_in_month(
     ratings: DataFrame, movies: DataFrame, month: int = 12, k: int | None = 10, tz: str = "UTC"
 ) -> DataFrame:
     """:func:`most_rated` over the ratings of one calendar month of any year in zone ``tz``."""
-    return _rank_then_attach(count_by_movie(filter_month(ratings, month, tz)), movies, k)
+    return rank_by_count(count_by_movie(filter_month(ratings, month, tz)), movies, k)
 
 
 def top_rated_in_month(
@@ -83,6 +84,13 @@ def top_rated_in_month(
     Columns: movie_id, title, avg_rating.
     """
     averages = avg_by_movie(filter_month(ratings, month, tz)).select("movie_id", "avg_rating")
+    return rank_by_average(averages, movies, genre, k, match)
+
+
+def rank_by_average(
+    averages: DataFrame, movies: DataFrame, genre: str = "Romance", k: int | None = 10, match: str = "genres"
+) -> DataFrame:
+    """Catalog rows of a genre ranked by per-movie averages (movie_id, avg_rating) and cut to k."""
     subset = filter_catalog(movies, genre, match).select("movie_id", "title")
     joined = subset.join(averages, "movie_id", "inner").select("movie_id", "title", "avg_rating")
     return top_k(joined, by_average_then_title(), k)

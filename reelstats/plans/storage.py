@@ -11,6 +11,7 @@ from reelstats.functions.text import FIELD_SEPARATOR
 from reelstats.functions.time import epoch_to_month, epoch_to_year
 from reelstats.operators.joins import skew_safe_join
 from reelstats.sources.text import ratings_from_lines, read_text_lines
+from reelstats.streaming.results import commit_version
 
 PARTITIONED_RATINGS = T.StructType(
     schemas.RATINGS.fields
@@ -38,6 +39,15 @@ def write_ratings_by_month(ratings: DataFrame, path: str, tz: str = "UTC", mode:
     )
 
 
+def replace_ratings_by_month(spark: SparkSession, table_root: str, ratings: DataFrame, tz: str = "UTC") -> None:
+    """Store ratings by month as the new current version of the table under ``table_root``.
+
+    Readers of :func:`latest_path` see the new version in place of the former
+    one, which stays on disk.
+    """
+    commit_version(spark, table_root, lambda path: write_ratings_by_month(ratings, path, tz))
+
+
 def read_ratings_by_month(spark: SparkSession, path: str, year: int | None = None, month: int | None = None) -> DataFrame:
     """The partitioned ratings table; a given (year, month) reads only its partition."""
     df = spark.read.schema(PARTITIONED_RATINGS).parquet(path)

@@ -19,11 +19,12 @@ from reelstats.functions.text import strip_one_cr
 from reelstats.operators import aggregates, filters
 from reelstats.operators.joins import attach_catalog
 from reelstats.operators.ranking import top_k as take_top
-from reelstats.plans import catalog, genres, history, jobs, prediction, profiles, rankings, storage, taste
+from reelstats.plans import audience, catalog, genres, history, jobs, prediction, profiles, rankings, storage, taste, totals
 from reelstats.session import fresh_dir
 from reelstats.sinks import reports
 from reelstats.sources import tables, text
 from reelstats.streaming import ratings as rating_streams
+from reelstats.streaming.results import latest_path
 
 
 def _ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,16 +35,20 @@ def _movies(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_movies(spark, f"{folder}/movies.parquet")
 
 
+def _lines(spark: SparkSession, folder: str, drop: str) -> DataFrame:
+    return tables.read_lines(spark, f"{folder}/{drop}.parquet")
+
+
 def _rating_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return text.spread_lines(tables.read_lines(spark, f"{folder}/rating_lines.parquet"))
+    return _lines(spark, folder, "rating_lines")
 
 
 def _movie_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return text.spread_lines(tables.read_lines(spark, f"{folder}/movie_lines.parquet"))
+    return _lines(spark, folder, "movie_lines")
 
 
 def _ratings_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.read_table_stream(spark, folder, schemas.RATINGS, "ratings.parquet", max_files_per_trigger=1)
+    return tables.read_table_stream(spark, f"{folder}/ratings.parquet", schemas.RATINGS)
 
 
 # ---------------------------------------------------------------- the four questions
@@ -330,14 +335,47 @@ def rating_by_release_decade(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_latest_from_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the catalog drop into a latest-catalog table and read the table back."""
     loaded = text.movies_from_lines(_movie_lines(spark, folder))
-    return catalog.apply_catalog_lines(spark, fresh_dir(spark, "catalog_latest"), loaded)
+    return catalog.apply_catalog_lines(spark, fresh_dir(spark, "catalog_latest"), loaded, "movie_lines")
 
 
 def current_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Write each user's current rating of each movie as a table and read it back."""
-    out = fresh_dir(spark, "current_ratings")
-    history.current_ratings(_ratings(spark, folder)).write.parquet(out)
-    return spark.read.parquet(out).select(*history.CURRENT_COLUMNS)
+    return history.apply_ratings(spark, fresh_dir(spark, "current_ratings"), _ratings(spark, folder), "ratings")
+
+
+def movie_totals_from_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Add both rating drops in turn to one table of totals per movie; what it holds in the end."""
+    out = fresh_dir(spark, "movie_totals")
+    for drop in ("rating_lines", "next_rating_lines"):
+        text.load_drop(text.parse_rating_lines(_lines(spark, folder, drop)), text.RATING_COLUMNS, f"{out}/{drop}")
+        ratings = text.read_loaded(spark, f"{out}/{drop}", schemas.LOADED_RATINGS)
+        current = totals.apply_rating_drop(spark, f"{out}/totals", ratings, drop)
+    return totals.december_summary(current)
+
+
+def catalog_history_from_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring one table of catalog versions up to date with both catalog drops in turn; what it holds in the end."""
+    out = fresh_dir(spark, "catalog_history")
+    for number, drop in enumerate(("movie_lines", "next_movie_lines"), 1):
+        text.load_drop(text.parse_movie_lines(_lines(spark, folder, drop)), text.MOVIE_COLUMNS, f"{out}/{drop}")
+        movies = text.read_loaded(spark, f"{out}/{drop}", schemas.LOADED_MOVIES)
+        history_table = catalog.apply_catalog_drop(spark, f"{out}/history", movies, number)
+    return history_table
+
+
+def next_rated_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """For each movie, the 10 movies that users most often rated next."""
+    return audience.next_rated_movies(_ratings(spark, folder))
+
+
+def user_retention_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users of each starting month still rate in each later month."""
+    return audience.user_retention_by_cohort(_ratings(spark, folder))
+
+
+def titles_under_several_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Films listed under several movie ids, with the ratings they hold together."""
+    return catalog.titles_under_several_ids(_ratings(spark, folder), _movies(spark, folder))
 
 
 # ---------------------------------------------------------------- loaders and text
@@ -351,8 +389,8 @@ def load_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_ratings_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed ratings of the drop; raises MalformedLineError when any line is malformed."""
-    return text.ratings_from_lines_strict(_rating_lines(spark, folder))
+    """Typed ratings of the checked drop; raises MalformedLineError when any line is malformed."""
+    return text.ratings_from_lines_strict(_lines(spark, folder, "next_rating_lines"))
 
 
 def quarantine_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -368,8 +406,8 @@ def load_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_movies_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed catalog rows of the drop; raises MalformedLineError when any line is malformed."""
-    return text.movies_from_lines_strict(_movie_lines(spark, folder))
+    """Typed catalog rows of the checked drop; raises MalformedLineError when any line is malformed."""
+    return text.movies_from_lines_strict(_lines(spark, folder, "next_movie_lines"))
 
 
 def quarantine_movie_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -397,8 +435,8 @@ def ratings_text_export(spark: SparkSession, folder: str) -> DataFrame:
 def ratings_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
     """Store ratings partitioned by UTC year and month and read the table back."""
     out = fresh_dir(spark, "ratings_by_month")
-    storage.write_ratings_by_month(_ratings(spark, folder), out)
-    return storage.read_ratings_by_month(spark, out)
+    storage.replace_ratings_by_month(spark, out, _ratings(spark, folder))
+    return storage.read_ratings_by_month(spark, latest_path(spark, out))
 
 
 def ratings_with_titles(spark: SparkSession, folder: str) -> DataFrame:
@@ -507,7 +545,7 @@ def dedup_ratings_stream(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_rating_lines_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the ratings drop into a typed table and a quarantine; return the typed table."""
     out = fresh_dir(spark, "ingest_rating_lines_stream")
-    lines = tables.read_table_stream(spark, folder, schemas.TEXT_LINES, "rating_lines.parquet", max_files_per_trigger=1)
+    lines = tables.read_table_stream(spark, f"{folder}/rating_lines.parquet", schemas.TEXT_LINES)
     for q in rating_streams.start_line_ingest(lines, f"{out}/result", f"{out}/checkpoint"):
         q.awaitTermination()
     typed, _ = rating_streams.read_ingested(spark, f"{out}/result")

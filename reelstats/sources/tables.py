@@ -32,21 +32,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.TEXT_LINES)
 
 
-def read_table_stream(
-    spark: SparkSession,
-    folder: str,
-    schema: T.StructType,
-    file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Parquet files arriving in ``folder`` as a stream, rows in stored order.
-
-    ``file_glob`` restricts the stream to matching file names, which lets a
-    folder that holds several tables serve one of them.
+def read_table_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet table, stored as one file or as a folder of files, as a stream of its files.
+
+    Each micro-batch takes all files that have arrived unless ``max_files_per_trigger`` bounds it.
     """
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # Streams read folders or patterns only; this pattern matches just the path itself.
+    return reader.parquet(path if "*" in path else f"{path[:-1]}[{path[-1]}]")

@@ -60,22 +60,12 @@ def write_text_lines(lines: DataFrame, path: str, mode: str = "errorifexists", o
     lines.orderBy(order_by).select("line").write.mode(mode).text(path)
 
 
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """Spread a drop read from fewer splits than the session has cores.
+def spread_lines(lines: DataFrame, tasks: int) -> DataFrame:
+    """Deal a drop that is stored in one unsplittable file to ``tasks`` tasks before it is parsed.
 
-    Parsing is CPU-bound, so a drop stored as one large file would otherwise be
-    parsed by one task. Lines are hash-partitioned by line_id, which is
-    deterministic on recomputation. A drop of many splits is left as it is.
+    This shuffles every line, so it only pays for drops of few, large splits.
     """
-    try:
-        target = lines.sparkSession.sparkContext.defaultParallelism
-        splits = lines.rdd.getNumPartitions()
-    except Exception:
-        # Without a local SparkContext (Spark Connect) the split count is unknown.
-        return lines
-    if splits < target:
-        return lines.repartition(target, "line_id")
-    return lines
+    return lines.repartition(tasks, "line_id")
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
@@ -165,12 +155,12 @@ def quarantined_movie_lines(lines: DataFrame) -> DataFrame:
 
 def load_ratings_text(spark: SparkSession, path: str, tz: str = "UTC") -> DataFrame:
     """Typed ratings of a ``ratings.dat``-style text folder or file; malformed lines give no row."""
-    return ratings_from_lines(spread_lines(read_text_lines(spark, path)), tz)
+    return ratings_from_lines(read_text_lines(spark, path), tz)
 
 
 def load_movies_text(spark: SparkSession, path: str) -> DataFrame:
     """Typed catalog rows of a ``movies.dat``-style text folder or file; malformed lines give no row."""
-    return movies_from_lines(spread_lines(read_text_lines(spark, path)))
+    return movies_from_lines(read_text_lines(spark, path))
 
 
 def _require_all_valid(parsed: DataFrame, kind: str) -> None:

@@ -1,68 +1,91 @@
-"""Result tables that a streaming aggregate keeps current.
-
-Each micro-batch of a complete-mode aggregate writes the whole current result
-as a new folder ``data/version=<batch id>/attempt=<uuid>`` and, once that
-write has committed, a one-row marker under ``committed/``. Nothing is ever
-overwritten or deleted: a batch replayed after a restart writes a new attempt
-with the same content, and an attempt cut short has no marker. Readers take
-the newest committed version.
+"""Tables kept current by committed versions.
+
+Each update writes the whole table as a new folder ``data/attempt=<uuid>`` and,
+once that write has finished, a one-row marker under ``committed/``. Nothing is
+ever overwritten or deleted: an attempt cut short has no marker, and readers
+take the version committed last, whichever job or checkpoint it came from. A
+marker also names the inputs that its version holds, so that input delivered
+again is recognised.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
-MARKER = T.StructType([T.StructField("version", T.LongType()), T.StructField("attempt", T.StringType())])
+MARKER = T.StructType(
+    [
+        T.StructField("committed_ns", T.LongType()),
+        T.StructField("attempt", T.StringType()),
+        T.StructField("inputs", T.ArrayType(T.StringType())),
+    ]
+)
 
 
-def version_writer(root: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch's result as a new committed version."""
+def latest_version(spark: SparkSession, root: str) -> Row | None:
+    """The marker of the version committed last under ``root``, or None before the first."""
+    try:
+        markers = spark.read.schema(MARKER).option("recursiveFileLookup", "true").parquet(f"{root}/committed")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return markers.orderBy(F.desc("committed_ns"), "attempt").first()
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        attempt = uuid.uuid4().hex
-        batch.write.parquet(f"{root}/data/version={batch_id}/attempt={attempt}")
-        marker = batch.sparkSession.createDataFrame([(batch_id, attempt)], MARKER)
-        marker.coalesce(1).write.parquet(f"{root}/committed/{batch_id}-{attempt}")
 
-    return write
+def latest_path(spark: SparkSession, root: str) -> str | None:
+    """The folder that holds the newest version's data, or None before the first."""
+    latest = latest_version(spark, root)
+    return None if latest is None else f"{root}/data/attempt={latest.attempt}"
 
 
-def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
-    """(version, attempt) of the newest committed version under ``root``, or None."""
-    try:
-        markers = spark.read.schema(MARKER).option("recursiveFileLookup", "true").parquet(f"{root}/committed")
-        latest = markers.orderBy(F.desc("version"), F.asc("attempt")).limit(1).collect()
-    except AnalysisException:
-        # Nothing has committed yet.
-        latest = []
-    return (latest[0]["version"], latest[0]["attempt"]) if latest else None
+def commit_version(spark: SparkSession, root: str, write: Callable[[str], None], inputs: Sequence[str] = ()) -> None:
+    """Have ``write`` store the whole table in a new folder, then make that the current version."""
+    latest, attempt = latest_version(spark, root), uuid.uuid4().hex
+    write(f"{root}/data/attempt={attempt}")
+    committed = max(time.time_ns(), latest.committed_ns + 1 if latest else 0)
+    marker = spark.createDataFrame([(committed, attempt, list(inputs))], MARKER)
+    marker.coalesce(1).write.parquet(f"{root}/committed/{attempt}")
 
 
 def read_latest_version(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The newest committed version of a result table written by :func:`version_writer`."""
+    """The newest committed version of the table under ``root``; no rows before the first."""
+    path = latest_path(spark, root)
+    return spark.createDataFrame([], schema) if path is None else spark.read.schema(schema).parquet(path)
+
+
+def apply_input(
+    spark: SparkSession, root: str, schema: T.StructType, name: str, merge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Bring the table under ``root`` up to date with the input called ``name`` and return it.
+
+    ``merge`` gets the current rows and returns the new ones. An input whose
+    name the table already holds changes nothing.
+    """
     latest = latest_version(spark, root)
-    if latest is None:
-        return spark.createDataFrame([], schema)
-    version, attempt = latest
-    return spark.read.schema(schema).parquet(f"{root}/data/version={version}/attempt={attempt}")
+    applied = latest.inputs if latest else []
+    if name not in applied:
+        merged = merge(read_latest_version(spark, root, schema)).select(*[F.col(f.name).cast(f.dataType) for f in schema])
+        commit_version(spark, root, merged.write.parquet, [*applied, name])
+    return read_latest_version(spark, root, schema)
 
 
 def run_complete(aggregate: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start a complete-mode aggregate that versions its result under ``root``.
+    """Start a complete-mode aggregate that commits its result under ``root`` after each batch.
 
     With ``available_now`` the query processes everything that has arrived and
     stops; otherwise it keeps running on new input.
     """
     writer = (
         aggregate.writeStream.outputMode("complete")
-        .foreachBatch(version_writer(root))
+        .foreachBatch(lambda batch, _: commit_version(batch.sparkSession, root, batch.write.parquet))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:

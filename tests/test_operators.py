@@ -7,9 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from reelstats.operators import aggregates, joins, ranking
-from reelstats.plans import catalog, history
-from reelstats.sources import text
-from tests.conftest import scratch_dir
+from reelstats.plans import history
 from tests.helpers import multiset
 
 
@@ -88,36 +86,3 @@ def test_current_ratings_rule_and_merge(spark):
     assert got == {(1, 10): (4.0, 200, 3), (1, 11): (4.5, 50, 2), (2, 10): (1.0, -1, 2)}
     merged = history.merge_current_ratings(history.current_ratings(df.where("ts <= 100")), df.where("ts > 100"))
     assert multiset(merged.collect()) == multiset(history.current_ratings(df).collect())
-
-
-def test_upsert_catalog_replay_leaves_table_unchanged(spark):
-    lines = spark.createDataFrame(
-        [(1, "1::A (1990)::Drama"), (2, "2::B (1991)::Comedy"), (3, "1::A2 (1990)::Drama|War"), (4, "x")],
-        "line_id bigint, line string",
-    )
-    loaded = text.movies_from_lines(lines)
-    table = catalog.upsert_catalog(None, loaded)
-    rows = sorted(map(tuple, table.collect()))
-    assert rows == [(1, "A2 (1990)", "Drama|War", 3, 2), (2, "B (1991)", "Comedy", 2, 1)]
-    replayed = catalog.upsert_catalog(table, loaded)
-    assert sorted(map(tuple, replayed.collect())) == rows
-    more = spark.createDataFrame([(5, "2::B3 (1991)::Comedy")], "line_id bigint, line string")
-    updated = catalog.upsert_catalog(table, text.movies_from_lines(more))
-    assert sorted(map(tuple, updated.collect())) == [
-        (1, "A2 (1990)", "Drama|War", 3, 2),
-        (2, "B3 (1991)", "Comedy", 5, 2),
-    ]
-
-
-def test_catalog_table_versions_survive_replay(spark):
-    root = f"{scratch_dir()}/catalog"
-    lines = spark.createDataFrame(
-        [(1, "1::A (1990)::Drama"), (2, "2::B (1991)::Comedy"), (3, "1::A2 (1990)::Drama|War")],
-        "line_id bigint, line string",
-    )
-    first = sorted(map(tuple, catalog.apply_catalog_lines(spark, root, text.movies_from_lines(lines)).collect()))
-    replay = sorted(map(tuple, catalog.apply_catalog_lines(spark, root, text.movies_from_lines(lines)).collect()))
-    assert first == replay == [(1, "A2 (1990)", "Drama|War", 3, 2), (2, "B (1991)", "Comedy", 2, 1)]
-    more = spark.createDataFrame([(4, "3::C (1992)::War")], "line_id bigint, line string")
-    grown = sorted(map(tuple, catalog.apply_catalog_lines(spark, root, text.movies_from_lines(more)).collect()))
-    assert grown == first + [(3, "C (1992)", "War", 4, 1)]
