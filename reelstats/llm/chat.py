@@ -94,7 +94,8 @@ def canonical_turns(records: DataFrame, key_column: str, record_column: str) ->
         turns = F.when(fits, _turns(record, layout)).otherwise(turns)
         if layout.order:
             order = F.when(fits, F.try_variant_get(record, layout.order, "double")).otherwise(order)
-    found = records.withColumn("fingerprint", field_fingerprint(record)).select(F.col(key_column).alias("key"), order.alias("order"), turns.alias("turns"))
+    read = records.select(F.col(key_column).alias("key"), record.alias(record_column), field_fingerprint(record).alias("fingerprint"))
+    found = read.select("key", order.alias("order"), turns.alias("turns"))
     parts = F.array_sort(F.collect_list(F.when(F.col("turns").isNotNull(), F.struct("order", "turns"))))
     gathered = found.groupBy("key").agg(parts.alias("parts"), F.count_if(F.col("turns").isNull()).alias("n_unknown"))
     return gathered.select("key", F.flatten("parts.turns").alias("turns"), "n_unknown")
