@@ -546,8 +546,7 @@ def ingest_rating_lines_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the ratings drop into a typed table and a quarantine; return the typed table."""
     out = fresh_dir(spark, "ingest_rating_lines_stream")
     lines = tables.read_table_stream(spark, f"{folder}/rating_lines.parquet", schemas.TEXT_LINES)
-    for q in rating_streams.start_line_ingest(lines, f"{out}/result", f"{out}/checkpoint"):
-        q.awaitTermination()
+    rating_streams.start_line_ingest(lines, f"{out}/result", f"{out}/checkpoint").awaitTermination()
     typed, _ = rating_streams.read_ingested(spark, f"{out}/result")
     return typed
 

@@ -188,6 +188,14 @@ def movies_from_lines_strict(lines: DataFrame) -> DataFrame:
     return valid_rows(parsed, MOVIE_COLUMNS)
 
 
+def by_status(parsed: DataFrame, columns: list[str]) -> DataFrame:
+    """Every parsed line once, with its ``status``: typed columns if it is valid, the line as stored if it is malformed."""
+    ok = F.col("is_valid")
+    typed = [F.col(c) if c == "line_id" else F.when(ok, F.col(c)).alias(c) for c in columns]
+    status = F.when(ok, F.lit("valid")).otherwise(F.lit("malformed")).alias("status")
+    return parsed.select(*typed, F.when(~ok, F.col("line")).alias("line"), status)
+
+
 def load_drop(parsed: DataFrame, columns: list[str], path: str, mode: str = "errorifexists") -> None:
     """Write a parsed drop in one pass: typed rows and quarantined lines side by side.
 
@@ -196,18 +204,7 @@ def load_drop(parsed: DataFrame, columns: list[str], path: str, mode: str = "err
     drop feed both, and each is read alone by partition pruning
     (:func:`read_loaded`, :func:`read_quarantine`).
     """
-    ok = F.col("is_valid")
-    typed = [F.col(c) if c == "line_id" else F.when(ok, F.col(c)).alias(c) for c in columns]
-    (
-        parsed.select(
-            *typed,
-            F.when(~ok, F.col("line")).alias("line"),
-            F.when(ok, F.lit("valid")).otherwise(F.lit("malformed")).alias("status"),
-        )
-        .write.mode(mode)
-        .partitionBy("status")
-        .parquet(path)
-    )
+    by_status(parsed, columns).write.mode(mode).partitionBy("status").parquet(path)
 
 
 def _loaded_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

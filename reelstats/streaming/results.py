@@ -93,13 +93,16 @@ def run_complete(aggregate: DataFrame, root: str, checkpoint: str, available_now
     return writer.start()
 
 
-def run_append(rows: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def run_append(
+    rows: DataFrame, path: str, checkpoint: str, available_now: bool = True, partition_by: Sequence[str] = ()
+) -> StreamingQuery:
     """Start an append-mode query into a Parquet folder; Spark's file sink commits each
     batch once, so a restart neither loses nor repeats rows."""
     writer = (
         rows.writeStream.outputMode("append")
         .format("parquet")
         .option("checkpointLocation", checkpoint)
+        .partitionBy(*partition_by)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
