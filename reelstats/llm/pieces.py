@@ -8,7 +8,6 @@ back by position.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
@@ -17,12 +16,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from sentencepiece import SentencePieceProcessor
 
 from reelstats.llm import texts
 from reelstats.llm.word_table import WordTable
 
 MARKER = "▁"
-DECODED_IDS = 1 << 20
+DECODED_IDS = 1 << 19
+"""About as many ids are decoded at a time."""
 
 
 def load_model(path: str) -> bytes:
@@ -30,8 +31,6 @@ def load_model(path: str) -> bytes:
 
     Raises ValueError for a model whose pieces hold a marker after another character.
     """
-    from sentencepiece import SentencePieceProcessor
-
     content = Path(path).read_bytes()
     processor = SentencePieceProcessor(model_proto=content)
     if any(MARKER in processor.id_to_piece(i).lstrip(MARKER) for i in range(processor.get_piece_size())):
@@ -39,28 +38,34 @@ def load_model(path: str) -> bytes:
     return content
 
 
-def marked_words(normalized: str) -> list[str]:
-    """The words of a normalised text, each without the first of the markers before it.
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The first byte of each text and of each run of markers in normalised texts."""
+    first, second, third = MARKER.encode()
+    marks = np.zeros(len(data) + 3, dtype=bool)
+    marks[3:-2] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
+    starts = marks[3:] & ~marks[:-3]
+    starts[offsets[:-1][np.diff(offsets) > 0]] = True
+    return np.flatnonzero(starts)
 
-    The library puts that marker back when it encodes a word by itself.
-    """
-    if MARKER * 2 in normalized or not normalized.startswith(MARKER):
-        return [word[1:] if word[0] == MARKER else word for word in re.findall(f"{MARKER}+[^{MARKER}]*|[^{MARKER}]+", normalized)]
-    return normalized.split(MARKER)[1:]
+
+def word_encoder(processor: SentencePieceProcessor) -> Callable[[list[str]], list[list[int]]]:
+    """Encodes words that begin with a marker; the library itself puts one before what it is given."""
+    marker = [processor.piece_to_id(MARKER)]
+    return lambda words: [ids or marker for ids in processor.encode([word.removeprefix(MARKER) for word in words], num_threads=1)]
 
 
 def encoder(model: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Arrow function that replaces the last column, a text, by its piece ids."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from sentencepiece import SentencePieceProcessor
-
         processor = SentencePieceProcessor(model_proto=model)
-        table = WordTable(lambda words: processor.encode(words, num_threads=1), {"": [processor.piece_to_id(MARKER)]})
+        table = WordTable(word_encoder(processor))
         for batch in batches:
             column = pc.fill_null(batch.column(batch.num_columns - 1), "")
-            for first, end, _, _ in texts.text_blocks(column):
-                ids, offsets = table([marked_words(processor.normalize(text)) for text in column[first:end].to_pylist()])
+            for first, end, _, _ in texts.text_blocks(column, 2 * texts.BLOCK_BYTES):
+                normalized = pa.array(map(processor.normalize, column[first:end].to_pylist()), pa.large_string(), size=end - first)
+                _, _, data, places = next(texts.text_blocks(normalized, limit=1 << 40))
+                ids, offsets = table(data, places, word_starts(data, places))
                 encoded = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
                 kept = batch.slice(first, end - first)
                 yield pa.RecordBatch.from_arrays([*kept.columns[:-1], encoded], names=[*kept.schema.names[:-1], "ids"])
@@ -72,18 +77,17 @@ def decoder(model: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     """Arrow function that appends the text of the last column, a list of piece ids."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from sentencepiece import SentencePieceProcessor
-
         processor = SentencePieceProcessor(model_proto=model)
         for batch in batches:
-            column, decoded = pc.fill_null(batch.column(batch.num_columns - 1), []), []
+            column = pc.fill_null(batch.column(batch.num_columns - 1), [])
             ids, offsets = column.flatten().to_numpy(), np.concatenate([[0], np.cumsum(pc.list_value_length(column).to_numpy())])
             first = 0
             while first < len(column):
                 end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + DECODED_IDS, side="right")) - 1)
-                decoded += processor.decode([ids[a:b].tolist() for a, b in zip(offsets[first:end], offsets[first + 1 : end + 1], strict=True)], num_threads=1)
+                lists = [ids[a:b].tolist() for a, b in zip(offsets[first:end], offsets[first + 1 : end + 1], strict=True)]
+                decoded = pa.array(processor.decode(lists, num_threads=1), pa.string())
+                yield pa.RecordBatch.from_arrays([*batch.slice(first, end - first).columns, decoded], names=[*batch.schema.names, "decoded"])
                 first = end
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.string())], names=[*batch.schema.names, "decoded"])
 
     return decode
 

@@ -37,14 +37,23 @@ PARTS = ("<i8", "<i8", "<i8", "<u8", "<u4", "<u4")
 MANIFEST = "part int, shard int, path string, n_documents long, n_tokens long"
 
 
-def spaced_words(text: str) -> list[str]:
-    """A text cut before each single space between two other characters.
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Bytes where texts can be cut for encoding: each text's first, and single blanks between two other characters.
 
-    The tokenizer's own split always cuts there, so the words can be encoded one by one.
+    The tokenizer's own split always cuts there. Next to characters that may be Unicode white space no cut is made.
     """
-    if re.search(r"\s\s|\s$|\0", text):
-        return re.split(r"(?<=\S)(?= \S)", text)
-    return text.replace(" ", "\0 ").split("\0")
+    space, rare = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
+    space[[*range(0x09, 0x0E), *range(0x1C, 0x21)]] = True
+    rare[[0xC2, 0xE1, 0xE2, 0xE3]] = True
+    spaces, rares = space[data], rare[data]
+    cut = data == ord(" ")
+    cut[1:] &= ~spaces[:-1]
+    cut[2:] &= data[:-2] != 0xC2
+    cut[3:] &= ~rares[:-3]
+    cut[:-1] &= ~(spaces | rares)[1:]
+    cut[-1:] = False
+    cut[offsets[:-1][np.diff(offsets) > 0]] = True
+    return np.flatnonzero(cut)
 
 
 def _open(path: str):
@@ -107,7 +116,7 @@ class ShardReader:
         numbers = self._index.numbers(keys)
         known = numbers >= 0
         known[known] = self._marks[numbers[known]] == fingerprints(keys[known])
-        return np.where(known, self._documents[np.where(known, numbers, 0)], -1) if len(self._documents) else np.full(len(keys), -1)
+        return np.where(known, self._documents[np.where(known, numbers, 0)].astype(np.int64), -1) if len(self._documents) else np.full(len(keys), -1)
 
     def ids(self, document: int) -> np.ndarray:
         first, end = self.offsets[document : document + 2].tolist()
@@ -128,8 +137,8 @@ def writer(folder: str, tokenizer: str, end_id: int, shard_bytes: int) -> Callab
         shard, written = None, []
         for batch in batches:
             column = pc.fill_null(batch.column(1), "")
-            for first, end, _, _ in texts.text_blocks(column):
-                ids, offsets = table([spaced_words(text) for text in column[first:end].to_pylist()])
+            for first, end, data, places in texts.text_blocks(column, 4 * texts.BLOCK_BYTES):
+                ids, offsets = table(data, places, word_starts(data, places))
                 shard = shard or Shard(folder, kind)
                 shard.add(batch.column(0)[first:end].to_numpy(zero_copy_only=False), np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1)
                 if shard.n_tokens * kind.itemsize >= shard_bytes:
