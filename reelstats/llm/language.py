@@ -23,7 +23,7 @@ from reelstats.llm.samples import labelled_sample
 
 SAMPLE_DOCUMENTS = 4_000
 """Most labelled documents that the model is fitted on."""
-TRAINING_CHAINS = 12_000
+TRAINING_CHAINS = 4_000
 TRAINING_CHAIN = 16
 """Words per training chain; half of the chains change language once, at any word."""
 CHAIN_WORDS = 64
@@ -31,7 +31,7 @@ CHAIN_WORDS = 64
 BUCKET_BITS = 17
 AFFIXES = (1, 2, 3)
 NGRAMS = (2, 3)
-STEPS = 60
+STEPS = 40
 UNDETERMINED = "und"
 
 
@@ -166,7 +166,7 @@ def labeller(model: LanguageModel) -> Callable[[Iterator[pa.RecordBatch]], Itera
         names = np.array([*model.languages, UNDETERMINED], dtype=object)
         for batch in batches:
             column, means = pc.fill_null(batch.column(batch.num_columns - 1), ""), []
-            for row, end, data, offsets in texts.text_blocks(column, 4 * texts.BLOCK_BYTES):
+            for row, end, data, offsets in texts.text_blocks(column):
                 data, starts, ends, first = letter_words(data, offsets)
                 _, one, which = np.unique(hasher(data, starts, ends), return_index=True, return_inverse=True)
                 scores = word_scores(*word_features(data, starts[one], ends[one], hasher), model.weights)[which]
