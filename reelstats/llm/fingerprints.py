@@ -81,33 +81,38 @@ def chunk_digests(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield coded[new], np.searchsorted(owners[new], np.arange(len(offsets)))
 
 
-def printer(n_texts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Arrow function that replaces the last `n_texts` columns by their fingerprints."""
+def printer(n_texts: int, keep_texts: bool, names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Arrow function that puts fingerprints after, or in the place of, the last `n_texts` columns; `names` are those it returns."""
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = list(batch.columns)
-            for k in range(batch.num_columns - n_texts, batch.num_columns):
+            texts_in, prints = batch.columns[batch.num_columns - n_texts :], []
+            for column in texts_in:
                 hexed = [
                     coded[a:b].astype(">u8").tobytes().hex()
-                    for coded, places in chunk_digests(columns[k])
+                    for coded, places in chunk_digests(column)
                     for a, b in zip(places[:-1].tolist(), places[1:].tolist(), strict=True)
                 ]
-                columns[k] = pa.array(hexed, pa.string())
-            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
+                prints.append(pa.array(hexed, pa.string()))
+            others = batch.columns[: batch.num_columns - n_texts]
+            yield pa.RecordBatch.from_arrays([*others, *(texts_in if keep_texts else []), *prints], names=names)
 
     return fingerprint
 
 
-def with_fingerprints(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """`rows` without the given text columns, plus a fingerprint of each under the name it is mapped to.
+def with_fingerprints(rows: DataFrame, columns: dict[str, str], *, keep_texts: bool = False) -> DataFrame:
+    """`rows` plus a fingerprint of each given text column under the name it is mapped to.
 
-    A fingerprint is a string of 16 hexadecimal digits per distinct chunk, 12 of its digest and 4 of its length,
-    in ascending order. Null and empty texts have the empty fingerprint; equal texts have equal ones.
+    The texts themselves are returned only if asked for; other columns are kept, save any that already
+    has such a name. A fingerprint is a string of 16 hexadecimal digits per distinct chunk, 12 of its
+    digest and 4 of its length, in ascending order. Null and empty texts have the empty fingerprint;
+    equal texts have equal ones.
     """
-    kept = [c for c in rows.columns if c not in columns]
-    ready = rows.select(*[F.col(f"`{c}`") for c in kept], *[F.col(f"`{c}`").alias(name) for c, name in columns.items()])
-    return ready.mapInArrow(printer(len(columns)), T.StructType([T.StructField(f.name, f.dataType) for f in ready.schema]))
+    others = [c for c in rows.columns if c not in {*columns, *columns.values()}]
+    ready = rows.select(*[F.col(f"`{c}`") for c in others], *[F.col(f"`{c}`").alias(f"{k} text") for k, c in enumerate(columns)])
+    texts_kept = [T.StructField(c, T.StringType()) for c in columns] if keep_texts else []
+    schema = T.StructType([*ready.schema[: len(others)], *texts_kept, *[T.StructField(name, T.StringType()) for name in columns.values()]])
+    return ready.mapInArrow(printer(len(columns), keep_texts, schema.names), schema)
 
 
 def _contained(first: str, second: str) -> float:
