@@ -24,11 +24,14 @@ from reelstats.session import fresh_dir
 SAMPLE_DOCUMENTS = 12_000
 """Most labelled documents that the classifier is fitted on."""
 FEATURES = 1_500
-LEAST_DOCUMENTS = 5
+"""Most features of the classifier."""
+LEAST_DOCUMENTS = 3
 """A feature is considered if at least so many sampled documents have it."""
+LEAST_SURPRISE = 12.0
+"""Least squared deviation, in variances, of a feature's share of toxic documents from the sample's; others tell nothing."""
 PREFIXES = (4, 5, 6)
 """Byte lengths of word beginnings that count as features beside whole words."""
-RIDGE = 1e-4
+RIDGE = 1e-5
 STEPS = 400
 
 
@@ -77,19 +80,23 @@ def _distinct_features(characters: np.ndarray) -> Callable[[Iterator[pa.RecordBa
 
 
 def _fitted(rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, n_features: int) -> tuple[np.ndarray, float]:
-    """Ridge logistic regression of labels on which features (row, column) are present, by accelerated gradient steps.
+    """Ridge logistic regression of labels on which features (row, column) are present, by accelerated gradient steps."""
+    rows, columns = np.append(rows, np.arange(len(labels))), np.append(columns, np.full(len(labels), n_features))
 
-    Both labels weigh the same in total, so that a score of 0.5 lies between them however rare one is.
-    """
-    present = np.zeros((len(labels), n_features + 1), dtype=np.float32)
-    present[rows, columns] = 1
-    present[:, -1] = 1
-    importance = np.where(labels == 1, 0.5 / labels.sum(), 0.5 / (len(labels) - labels.sum())).astype(np.float32)
-    step = 4 / float(np.linalg.eigvalsh(present.T @ (present * importance[:, None]))[-1])
-    weights = previous = np.zeros(n_features + 1, np.float32)
+    def sums(weights: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, weights[columns], len(labels))
+
+    def spread(errors: np.ndarray) -> np.ndarray:
+        return np.bincount(columns, errors[rows], n_features + 1) / len(labels)
+
+    steepest = np.ones(n_features + 1)
+    for _ in range(30):
+        steepest = spread(sums(steepest / np.linalg.norm(steepest)))
+    step = 3 / np.linalg.norm(steepest)
+    weights = previous = np.zeros(n_features + 1)
     for k in range(STEPS):
         ahead = weights + (k / (k + 3)) * (weights - previous)
-        gradient = present.T @ (importance * (1 / (1 + np.exp(-(present @ ahead))) - labels))
+        gradient = spread(1 / (1 + np.exp(-sums(ahead))) - labels)
         gradient[:-1] += RIDGE * ahead[:-1]
         previous, weights = weights, ahead - step * gradient
     return weights[:-1], float(weights[-1])
@@ -117,10 +124,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, *, label_column: str =
         return ToxicityModel(characters, np.zeros(0, np.uint64), np.zeros(0, np.float32), float(np.log(share / (1 - share))))
     counted = found.groupBy("feature").agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).where(F.col("n") >= LEAST_DOCUMENTS)
     expected = F.col("n") * (n_toxic / n)
-    surprise = (F.col("toxic") - expected) ** 2 / (expected * (1 - F.col("n") / (n + 1)))
-    chosen = counted.orderBy(F.desc(surprise), "feature").limit(FEATURES).select("feature")
-    features = np.sort(chosen.toPandas()["feature"].to_numpy())
-    having = found.join(F.broadcast(chosen), "feature", "left_semi").toPandas()
+    surprise = (F.col("toxic") - expected) ** 2 / (expected * (1 - n_toxic / n) * (1 - F.col("n") / (n + 1)))
+    chosen = counted.where(surprise >= LEAST_SURPRISE).orderBy(F.desc(surprise), "feature").limit(FEATURES).select("feature")
+    features = np.sort(chosen.toPandas()["feature"].to_numpy(np.int64))
+    having = found.where(F.col("feature").isin(features.tolist())).toPandas()
     row_of = {document: k for k, document in enumerate(outcomes["document"])}
     weights, bias = _fitted(having["document"].map(row_of).to_numpy(), np.searchsorted(features, having["feature"]), outcomes["label"].to_numpy(), len(features))
     order = np.argsort(features.view(np.uint64))
