@@ -23,7 +23,7 @@ from reelstats.llm.samples import labelled_sample
 
 SAMPLE_DOCUMENTS = 4_000
 """Most labelled documents that the model is fitted on."""
-TRAINING_CHAINS = 4_000
+TRAINING_CHAINS = 12_000
 TRAINING_CHAIN = 16
 """Words per training chain; half of the chains change language once, at any word."""
 CHAIN_WORDS = 64
@@ -31,7 +31,7 @@ CHAIN_WORDS = 64
 BUCKET_BITS = 17
 AFFIXES = (1, 2, 3)
 NGRAMS = (2, 3)
-STEPS = 40
+STEPS = 60
 UNDETERMINED = "und"
 
 

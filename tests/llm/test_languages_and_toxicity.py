@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from reelstats.llm import deobfuscation, language, toxicity
@@ -83,3 +84,10 @@ def test_restoring_prefers_likely_letters():
         counts[a, b, c] += 1
     restorer = deobfuscation.Restorer(np.log(counts / counts.sum(axis=2, keepdims=True)))
     assert restorer.text("a CL0WN, s0l1d; s i l e n t fiiiield 42 x") == "a clown, solid; silent field 42 x"
+
+
+def test_language_training_draws_enough_words():
+    """Short texts need many known words, so training must not shrink to a few chains."""
+    sample = pd.DataFrame({"text": [words(k, 200, s) for k, s in enumerate(SYLLABLES.values())], "lang": list(SYLLABLES)})
+    _, counts, labels = language._training_chains(sample, sorted(SYLLABLES))
+    assert len(counts) == len(labels) >= 190_000
