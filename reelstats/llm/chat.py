@@ -1,7 +1,7 @@
 """Chat records of many layouts as canonical turns, and the turns as training text.
 
-A record's nested field names, without their types, are hashed to a fingerprint. It selects a
-declarative mapping that says where the record keeps its turns. Formatted text marks turns with
+Those fields of a record that a layout reads are hashed to a fingerprint. It selects the declarative
+mapping that says where the record keeps its turns; further fields don't matter. Formatted text marks turns with
 control strings; the same strings inside texts are broken up reversibly. Everything is made of
 Spark's built-in functions.
 """
@@ -26,36 +26,48 @@ CONTROLS = (TURN, TEXT, END, "<s>", "</s>", "[INST]", "[/INST]")
 
 @dataclass(frozen=True)
 class Layout:
-    """Where records with the given fields keep their turns.
+    """Where records keep their turns; it fits records that have all fields it names.
 
     Either `each` is the path of an array with a `role` and a `text` field in every element, or
     `turns` lists the turns of a record as (role, paths of the texts it consists of); a role that
     starts with $ is itself a path. `order` is the path of a turn's position if records are single turns.
     """
 
-    fields: str
     each: str = ""
     role: str = "role"
     text: str = "content"
     turns: tuple[tuple[str, tuple[str, ...]], ...] = ()
     order: str = ""
 
+    def fields(self) -> list[str]:
+        """Paths of all fields that the layout reads, those within an array's elements after [*]."""
+        if self.each:
+            return [f"{self.each}[*].{self.role}", f"{self.each}[*].{self.text}"]
+        paths = [path for role, texts in self.turns for path in (role, *texts) if path.startswith("$")]
+        return sorted({*paths, *([self.order] if self.order else [])})
+
 
 LAYOUTS = (
-    Layout("{messages: [{content, role>>>", each="$.messages"),
-    Layout("{conversations: [{from, value>>>", each="$.conversations", role="from", text="value"),
-    Layout("{instruction, output>", turns=(("user", ("$.instruction",)), ("assistant", ("$.output",)))),
-    Layout("{input, instruction, output>", turns=(("user", ("$.instruction", "$.input")), ("assistant", ("$.output",)))),
-    Layout("{completion, prompt>", turns=(("user", ("$.prompt",)), ("assistant", ("$.completion",)))),
-    Layout("{prompt, response>", turns=(("user", ("$.prompt",)), ("assistant", ("$.response",)))),
-    Layout("{role, text, turn>", turns=(("$.role", ("$.text",)),), order="$.turn"),
+    Layout(each="$.messages"),
+    Layout(each="$.conversations", role="from", text="value"),
+    Layout(turns=(("user", ("$.instruction",)), ("assistant", ("$.output",)))),
+    Layout(turns=(("user", ("$.instruction", "$.input")), ("assistant", ("$.output",)))),
+    Layout(turns=(("user", ("$.prompt",)), ("assistant", ("$.completion",)))),
+    Layout(turns=(("user", ("$.prompt",)), ("assistant", ("$.response",)))),
+    Layout(turns=(("$.role", ("$.text",)),), order="$.turn"),
 )
 
 
-def field_fingerprint(record: Column) -> Column:
-    """Hash of the nested field names of a variant value: `{` opens an object, `[` an array and `>` closes either."""
-    shape = F.replace(F.replace(F.schema_of_variant(record), F.lit("OBJECT<"), F.lit("{")), F.lit("ARRAY<"), F.lit("["))
-    return F.xxhash64(F.regexp_replace(shape, r": [A-Z][A-Z_]*(\([0-9,]*\))?", ""))
+def field_fingerprint(record: Column, fields: Sequence[str]) -> Column:
+    """Hash of those of the given fields that a variant value has, be they null or not."""
+    return F.xxhash64(F.array_compact(F.array(*[F.when(_has(record, field), F.lit(field)) for field in fields])))
+
+
+def _has(record: Column, field: str) -> Column:
+    array, within, name = field.partition("[*]")
+    if not within:
+        return F.try_variant_get(record, field, "variant").isNotNull()
+    return F.exists(F.try_variant_get(record, array, "array<variant>"), lambda element: F.try_variant_get(element, f"${name}", "variant").isNotNull())
 
 
 def _turns(record: Column, layout: Layout) -> Column:
@@ -80,22 +92,24 @@ def _role(name: Column) -> Column:
     return F.coalesce(known[name], name, F.lit(""))
 
 
-def canonical_turns(records: DataFrame, key_column: str, record_column: str) -> DataFrame:
+def canonical_turns(records: DataFrame, key_column: str, record_column: str, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """(key, turns, n_unknown): the turns of each key's variant records, as (role, text) in order.
 
     Records that are single turns are put in the order of their position, then role and text; of other
     records of one key, each follows the other whole. Null roles and texts become empty. Records of no
-    known layout add no turns and are counted in n_unknown. A null key is a key of its own.
+    known layout add no turns and are counted in n_unknown. A null key is a key of its own. If several
+    layouts fit, the one with most fields is taken, and the first of these.
     """
-    record, fingerprint = F.col(record_column), F.col("fingerprint")
+    record = F.col(record_column)
     turns, order = F.lit(None).cast(TURNS), F.lit(None).cast("double")
-    for layout in LAYOUTS:
-        fits = fingerprint == F.xxhash64(F.lit(layout.fields))
+    for layout in sorted(reversed(layouts), key=lambda layout: len(layout.fields())):
+        fits = field_fingerprint(record, layout.fields()) == F.xxhash64(F.array(*map(F.lit, layout.fields())))
         turns = F.when(fits, _turns(record, layout)).otherwise(turns)
         if layout.order:
             order = F.when(fits, F.try_variant_get(record, layout.order, "double")).otherwise(order)
-    read = records.select(F.col(key_column).alias("key"), record.alias(record_column), field_fingerprint(record).alias("fingerprint"))
-    found = read.select("key", order.alias("order"), turns.alias("turns"))
+        else:
+            order = F.when(fits, F.lit(None)).otherwise(order)
+    found = records.select(F.col(key_column).alias("key"), order.alias("order"), turns.alias("turns"))
     parts = F.array_sort(F.collect_list(F.when(F.col("turns").isNotNull(), F.struct("order", "turns"))))
     gathered = found.groupBy("key").agg(parts.alias("parts"), F.count_if(F.col("turns").isNull()).alias("n_unknown"))
     return gathered.select("key", F.flatten("parts.turns").alias("turns"), "n_unknown")

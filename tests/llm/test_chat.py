@@ -55,3 +55,19 @@ def test_turn_rows_with_nulls_repeats_and_extra_columns(spark):
     found = {r.conv_id: (r.n_turns, r.loss_chars) for r in chat.chat_digests(table).collect()}
     assert found == {1: (3, 1), 2: (1, 0), None: (1, 0), 3: (1, 0)}
     assert chat.chat_digests(table.limit(0)).count() == 0
+
+
+def test_further_fields_and_layouts(spark):
+    """The records are made up for the test."""
+    records = {
+        1: {"id": 7, "conversations": [{"from": "human", "value": "a", "weight": 1}]},
+        2: {"messages": [{"role": "user", "content": "hi", "name": "x"}, {"role": "assistant", "content": "yo"}]},
+        3: {"instruction": "do", "input": None, "output": "x", "source": {"role": "r"}},
+        4: {"question": "q", "answer": "a", "id": 1},
+    }
+    rows = spark.createDataFrame([(k, json.dumps(r)) for k, r in records.items()], "key int, record string").withColumn("record", F.parse_json("record"))
+    layouts = (*chat.LAYOUTS, chat.Layout(turns=(("user", ("$.question",)), ("assistant", ("$.answer",)))))
+    expected = {1: [("user", "a")], 2: [("user", "hi"), ("assistant", "yo")], 3: [("user", "do"), ("assistant", "x")], 4: [("user", "q"), ("assistant", "a")]}
+    found = chat.canonical_turns(rows, "key", "record", layouts).collect()
+    assert {r.key: [tuple(t) for t in r.turns] for r in found} == expected
+    assert sum(r.n_unknown for r in chat.canonical_turns(rows, "key", "record").collect()) == 1
