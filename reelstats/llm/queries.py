@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelstats.llm import pieces, token_shards
 from reelstats.llm.benchmark_overlap import benchmark_overlap
 from reelstats.llm.language import fit_languages, identify_languages
+from reelstats.llm.licenses import NOTICES, stated_licenses
 from reelstats.llm.near_duplicates import near_duplicates
 from reelstats.llm.personal_data import KINDS, fit_personal_data, personal_data_spans
 from reelstats.llm.token_counts import count_tokens, zipf_vocabulary
@@ -95,3 +96,28 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of documents that share at least 85 % of their three-word shingles."""
     return near_duplicates(_documents(spark, folder), shingle_words=3, similarity_percent=85)
+
+
+PLAIN_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document states: places and licences of the three plainest notices, all licences, and how far they restrict reuse."""
+    found = stated_licenses(_documents(spark, folder))
+    names = F.create_map(*[F.lit(part) for notice in NOTICES.items() for part in notice])
+    plain = F.filter("notices", lambda notice: notice.phrase.isin(*PLAIN_NOTICES))
+    words = F.transform(plain, lambda notice: notice.word)
+
+    def listed(notices: Column, *more: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.concat(F.transform(notices, lambda notice: names[notice.phrase]), *more))), ",")
+
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        F.size(plain).cast("long").alias("n_base"),
+        F.array_min(words).alias("first_word"),
+        F.array_max(words).alias("last_word"),
+        listed(plain).alias("base_labels"),
+        listed(F.col("notices"), F.flatten("expressions.licenses")).alias("labels"),
+        F.col("restriction").alias("score"),
+    )
