@@ -15,6 +15,7 @@ from reelstats.llm.benchmark_overlap import benchmark_overlap
 from reelstats.llm.language import fit_languages, identify_languages
 from reelstats.llm.licenses import NOTICES, stated_licenses
 from reelstats.llm.near_duplicates import near_duplicates
+from reelstats.llm.periodic_runs import periodic_runs
 from reelstats.llm.personal_data import KINDS, fit_personal_data, personal_data_spans
 from reelstats.llm.token_counts import count_tokens, zipf_vocabulary
 from reelstats.llm.toxicity import fit_toxicity, score_toxicity
@@ -121,3 +122,20 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         listed(F.col("notices"), F.flatten("expressions.licenses")).alias("labels"),
         F.col("restriction").alias("score"),
     )
+
+
+def periodic_run_summaries(documents: DataFrame) -> DataFrame:
+    """Each document's periodic runs: their number, the longest one (the first of equals), and digests of all runs and of the collapsed text."""
+    found = periodic_runs(documents)
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(run.length.alias("length"), (-run.start).alias("start"), (-run.period).alias("period"))))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        F.col("id").alias("doc_id"),
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
