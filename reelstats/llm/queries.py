@@ -19,6 +19,7 @@ from reelstats.llm.periodic_runs import periodic_runs
 from reelstats.llm.personal_data import KINDS, fit_personal_data, personal_data_spans
 from reelstats.llm.token_counts import count_tokens, zipf_vocabulary
 from reelstats.llm.toxicity import fit_toxicity, score_toxicity
+from reelstats.llm.whitening import fit_whitening, whiten
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,3 +140,19 @@ def periodic_run_summaries(documents: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def whitened_components(vectors: DataFrame) -> DataFrame:
+    """A row for every vector and component: its whitened value, with how much the component explains and how exact the whitening is."""
+    model = fit_whitening(vectors)
+    found = whiten(vectors, model).select("id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    shares = F.lit([float(share) for share in model.shares] if model else []).cast("array<double>")
+    return found.select(
+        F.col("id").alias("vec_id"),
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n if model else 0).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+    )
