@@ -6,7 +6,6 @@ All tests are literal and case-sensitive; a null field never matches.
 from __future__ import annotations
 
 from datetime import UTC, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,15 +59,17 @@ def filter_month(ratings: DataFrame, month: int = 12, tz: str = "UTC") -> DataFr
 
     A time of 0 has no month and never matches. The month of each year from
     1990 to 2039 is also stated as a range of seconds, a day wider at both ends
-    than in UTC, which lets Parquet readers skip row groups of other months.
+    than in UTC, which lets Parquet readers skip files and row groups of other months.
     """
+    return ratings.where((epoch_to_month("ts", tz) == month) & F.expr(near_month(month)))
+
+
+def near_month(month: int) -> str:
+    """SQL condition that ``ts`` lies within a day of calendar ``month`` of a year from 1990 to 2039, or outside these years."""
     day = 86_400
-    starts = [(datetime(year + k // 12, k % 12 + 1, 1, tzinfo=UTC) for k in (month - 1, month)) for year in range(1990, 2040)]
-    ranges = [(int(first.timestamp()) - day, int(end.timestamp()) + day) for first, end in starts]
-    ts = F.col("ts")
-    outside = (ts < ranges[0][0]) | (ts >= ranges[-1][1])
-    near = reduce(lambda any_of, pair: any_of | ((ts >= pair[0]) & (ts < pair[1])), ranges, outside)
-    return ratings.where((epoch_to_month("ts", tz) == month) & near)
+    bounds = [tuple(int(datetime(year + k // 12, k % 12 + 1, 1, tzinfo=UTC).timestamp()) for k in (month - 1, month)) for year in range(1990, 2040)]
+    ranges = [f"(ts >= {start - day} AND ts < {end + day})" for start, end in bounds]
+    return " OR ".join([f"ts < {bounds[0][0]}", f"ts >= {bounds[-1][1]}", *ranges])
 
 
 # DuckDB SQL stating the same results with the default parameters.

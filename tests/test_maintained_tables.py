@@ -132,10 +132,17 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().toString()
 
 
-def test_month_filters_reach_the_parquet_reader(spark, folders):
-    december = filters.filter_month(tables.read_ratings(spark, f"{folders[0]}/ratings.parquet"))
-    pushed = plan_of(december).rpartition("PushedFilters:")[2]
-    assert "GreaterThanOrEqual(ts," in pushed and "LessThan(ts," in pushed
+@pytest.mark.parametrize("tz", ["UTC", "Europe/Athens"])
+def test_month_filters_skip_files_of_other_months(spark, tz):
+    path, start = scratch_dir(), 915_148_800 - 31 * 86_400  # December 1998
+    for month in range(-1, 12):
+        times = [(start + 86_400 * (30 * month + day) + 43_200,) for day in range(3, 20)]
+        spark.createDataFrame(times, "ts long").coalesce(1).write.mode("append").parquet(path)
+    december = filters.filter_month(spark.read.parquet(path), 12, tz)
+    plan = december._jdf.queryExecution().executedPlan()
+    n_found = plan.executeCollectPublic().__len__()
+    n_read = plan.collectLeaves().head().metrics().apply("numOutputRows").value()
+    assert n_found == 17 and n_read == 17
 
 
 def test_reports_share_one_scan_of_the_ratings(spark, folders):
