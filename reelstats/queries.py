@@ -19,7 +19,7 @@ from reelstats.functions.text import strip_one_cr
 from reelstats.operators import aggregates, filters
 from reelstats.operators.joins import attach_catalog
 from reelstats.operators.ranking import top_k as take_top
-from reelstats.plans import audience, catalog, genres, history, jobs, prediction, profiles, rankings, storage, taste, totals
+from reelstats.plans import audience, catalog, genres, history, jobs, prediction, profiles, rankings, recommendation, similarity, storage, taste, totals
 from reelstats.session import fresh_dir
 from reelstats.sinks import reports
 from reelstats.sources import tables, text
@@ -497,6 +497,16 @@ def rating_prediction_model(spark: SparkSession, folder: str) -> DataFrame:
     return prediction.evaluate(_ratings(spark, folder), _movies(spark, folder))
 
 
+def als_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """10 unrated movies for each user by matrix factorization; user and movie vectors are stored too."""
+    return recommendation.als_recommendations(_ratings(spark, folder), _movies(spark, folder), fresh_dir(spark, "rating-vectors"))
+
+
+def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 movies that the same users rate most alike, for each movie."""
+    return similarity.similar_movies(_ratings(spark, folder))
+
+
 def user_taste_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Known users grouped into 8 taste clusters by their genre preferences."""
     return taste.taste_clusters(_ratings(spark, folder), _movies(spark, folder))
