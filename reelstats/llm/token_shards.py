@@ -32,6 +32,8 @@ from reelstats.llm.word_table import WordTable
 from reelstats.session import fresh_dir
 
 SHARD_BYTES = 256 << 20
+RANGE_BYTES = 32 << 20
+"""Text per task that writes shards: each task encodes its distinct words once, so larger ranges encode fewer."""
 FOOTER_BYTES = 64
 PARTS = ("<i8", "<i8", "<i8", "<u8", "<u4", "<u4")
 MANIFEST = "part int, shard int, path string, n_documents long, n_tokens long"
@@ -131,7 +133,6 @@ def writer(folder: str, tokenizer: str, end_id: int, shard_bytes: int) -> Callab
         from tokenizers import Tokenizer
 
         model = Tokenizer.from_str(tokenizer)
-        model.encode_special_tokens = True
         kind = np.dtype("<u2" if max(model.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
         table = WordTable(lambda words: [found.ids for found in model.encode_batch_fast(words, add_special_tokens=False)])
         shard, written = None, []
@@ -164,7 +165,9 @@ def write_token_shards(documents: DataFrame, tokenizer_file: str, *, end_id: int
     spark = documents.sparkSession
     folder = fresh_dir(spark, "token-shards")
     rows = documents.select(F.col(id_column).cast("long").alias("key"), F.col(text_column).alias("text")).where("key IS NOT NULL")
-    ordered = rows.repartitionByRange("key").sortWithinPartitions("key")
+    n_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_ranges = max(spark.sparkContext.defaultParallelism, -(-n_bytes // RANGE_BYTES))
+    ordered = rows.repartitionByRange(n_ranges, "key").sortWithinPartitions("key")
     ordered.mapInArrow(writer(f"{folder}/ids", Path(tokenizer_file).read_text(), end_id, shard_bytes), MANIFEST).write.parquet(f"{folder}/manifest")
     before = Window.orderBy("part", "shard").rowsBetween(Window.unboundedPreceding, -1)
     manifest = spark.read.parquet(f"{folder}/manifest")
@@ -185,4 +188,4 @@ def _summaries(shards: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def summarize_shards(manifest: DataFrame) -> DataFrame:
     """Every stored document, looked up by its key: key, start (ids before it in all shards), n_tokens and
     ids_crc32 (of its ids as little-endian unsigned 32-bit integers)."""
-    return manifest.repartition("path").mapInPandas(_summaries, "key long, start long, n_tokens long, ids_crc32 long")
+    return manifest.repartition(max(1, manifest.count()), "path").mapInPandas(_summaries, "key long, start long, n_tokens long, ids_crc32 long")

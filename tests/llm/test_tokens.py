@@ -10,7 +10,7 @@ from reelstats.llm import pieces, token_counts, token_shards
 from reelstats.llm.key_index import KeyIndex
 from tests.llm.documents import ODD_TEXTS, frame, words
 
-TEXTS = ODD_TEXTS | {i: words(i, 40 * i) for i in range(1, 12)} | {20: "tab\tand \n mixed  blanks 　 it's</s> <|endoftext|>"}
+TEXTS = ODD_TEXTS | {i: words(i, 40 * i) for i in range(1, 12)} | {20: "tab\tand \n mixed  blanks 　 it's</s> <|endoftext|>", 21: "<|endoftext|>", 22: "a <|endoftext|> b<|endoftext|><|endoftext|>  c <|endof text|>"}
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +34,6 @@ def test_pieces_are_those_of_the_library_and_decode_alike(spark, tokenizers):
 def test_shards_hold_the_ids_in_order_of_documents(spark, tokenizers):
     path = f"{tokenizers}/byte_bpe_50k.json"
     library, at, expected = Tokenizer.from_file(path), 0, {}
-    library.encode_special_tokens = True
     for i, text in sorted(TEXTS.items()):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 2]
         expected[i] = (at, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
@@ -42,6 +41,7 @@ def test_shards_hold_the_ids_in_order_of_documents(spark, tokenizers):
     for shard_bytes in (token_shards.SHARD_BYTES, 100):
         manifest = token_shards.write_token_shards(frame(spark, [*TEXTS.items(), (None, "left out")]), path, end_id=2, shard_bytes=shard_bytes)
         assert {r.key: tuple(r)[1:] for r in token_shards.summarize_shards(manifest).collect()} == expected
+    assert token_shards.summarize_shards(manifest).rdd.getNumPartitions() == manifest.count() > 1
     one = token_shards.ShardReader(manifest.first().path)
     assert one.find(one.keys).tolist() == list(range(len(one.keys)))
     assert one.find(np.array([987_654_321])).tolist() == [-1]
