@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.functions.time import epoch_to_month, epoch_to_year
+from reelstats.functions.time import epoch_to_local_date, epoch_to_month, epoch_to_year
 from reelstats.operators.ranking import top_k_per_group
 
 
@@ -47,6 +51,63 @@ def user_retention_by_cohort(ratings: DataFrame, tz: str = "UTC") -> DataFrame:
     )
 
 
+def monthly_raters(ratings: DataFrame, tz: str = "UTC") -> DataFrame:
+    """A summary of who rated each movie in each month: movie_id, month (its first day), raters.
+
+    ``raters`` is a sketch of some kilobytes at most, whatever the number of users, and sketches of several months can be
+    merged. Rows of unknown user or time are left out.
+    """
+    known = ratings.where(F.col("user_id").isNotNull() & (F.col("ts") != 0))
+    month = F.trunc(epoch_to_local_date("ts", tz), "month")
+    return known.groupBy("movie_id", month.alias("month")).agg(F.hll_sketch_agg("user_id", 12).alias("raters"))
+
+
+def years_and_decades(first: date, last: date) -> list[tuple[date, date]]:
+    """First and last month of every calendar year and decade that has a month between the two given."""
+    years = [(year, year) for year in range(first.year, last.year + 1)]
+    decades = [(year, year + 9) for year in range(first.year // 10 * 10, last.year + 1, 10)]
+    return [(date(a, 1, 1), date(b, 12, 1)) for a, b in years + decades]
+
+
+def raters_in_periods(monthly: DataFrame, periods: Iterable[tuple[date, date]] | None = None) -> DataFrame:
+    """About how many different users rated each movie in each period: movie_id, first_month, last_month, n_users_approx.
+
+    Reads only the summaries of ``monthly_raters``. ``periods`` are pairs of first and last month; without any, all calendar
+    years and decades. Errors are within 5 % as a rule. A movie has no row for a period without ratings.
+    """
+    if periods is None:
+        first, last = monthly.agg(F.min("month"), F.max("month")).first()
+        periods = years_and_decades(first, last) if first else []
+    listed = [F.struct(F.lit(first).alias("first_month"), F.lit(last).alias("last_month")) for first, last in periods]
+    if not listed:
+        return monthly.select("movie_id", F.col("month").alias("first_month"), F.col("month").alias("last_month"), F.lit(0).cast("long").alias("n_users_approx")).limit(0)
+    within = F.filter(F.array(*listed), lambda period: F.col("month").between(period.first_month, period.last_month))
+    asked = monthly.select("movie_id", "raters", F.explode(within).alias("period"))
+    merged = asked.groupBy("movie_id", "period").agg(F.hll_sketch_estimate(F.hll_union_agg("raters")).alias("n_users_approx"))
+    return merged.select("movie_id", "period.first_month", "period.last_month", "n_users_approx")
+
+
+def movies_liked_together(ratings: DataFrame, least_rating: float = 4.0, least_share: float = 0.02, least_users: int = 40) -> DataFrame:
+    """Sets of two or more movies that many users like: movie_ids (ascending), n_users.
+
+    A user likes a movie that they rated ``least_rating`` or more at least once. A set is listed if both ``least_share`` of all
+    users and ``least_users`` like all of it. Frequent sets are grown over prefix trees that are split by movie; movies that too few users
+    like are dropped before users' movies are gathered.
+    """
+    known = ratings.where(F.col("user_id").isNotNull())
+    n_users = known.select("user_id").distinct().count()
+    least = max(least_users, -(-n_users * least_share // 1))
+    likes = known.where(F.col("rating") >= least_rating).select("user_id", "movie_id").distinct().checkpoint()
+    popular = likes.groupBy("movie_id").count().where(F.col("count") >= least).select("movie_id")
+    baskets = likes.join(popular, "movie_id").groupBy("user_id").agg(F.collect_list("movie_id").alias("items")).checkpoint()
+    n_baskets = baskets.count()
+    if n_baskets < least:
+        return baskets.select(F.col("items").alias("movie_ids"), F.lit(0).cast("long").alias("n_users")).limit(0)
+    # Slightly below the exact share, as it is multiplied by the number of users again.
+    sets = FPGrowth(minSupport=(least - 0.5) / n_baskets, minConfidence=1.0).fit(baskets).freqItemsets
+    return sets.where(F.size("items") > 1).select(F.array_sort("items").alias("movie_ids"), F.col("freq").alias("n_users"))
+
+
 # DuckDB SQL stating the same results over a table named ratings.
 NEXT_RATED_MOVIES_SQL = """
 WITH f AS (SELECT user_id, movie_id, min(ts) AS ts FROM ratings WHERE user_id IS NOT NULL AND ts <> 0 GROUP BY ALL),

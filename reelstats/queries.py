@@ -19,7 +19,7 @@ from reelstats.functions.text import strip_one_cr
 from reelstats.operators import aggregates, filters
 from reelstats.operators.joins import attach_catalog
 from reelstats.operators.ranking import top_k as take_top
-from reelstats.plans import audience, catalog, genres, history, jobs, prediction, profiles, rankings, recommendation, similarity, storage, taste, totals
+from reelstats.plans import audience, catalog, genres, history, jobs, prediction, profiles, rankings, recommendation, similarity, storage, taste, timeline, totals
 from reelstats.session import fresh_dir
 from reelstats.sinks import reports
 from reelstats.sources import tables, text
@@ -497,6 +497,33 @@ def rating_prediction_model(spark: SparkSession, folder: str) -> DataFrame:
     return prediction.evaluate(_ratings(spark, folder), _movies(spark, folder))
 
 
+def average_before_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rating beside the average that its movie had until then."""
+    return timeline.average_before_rating(_ratings(spark, folder))
+
+
+def rating_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """When each movie's average rating changed most and for good."""
+    return timeline.rating_level_shifts(_ratings(spark, folder))
+
+
+def rating_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The sittings in which users rate."""
+    return timeline.rating_sessions(_ratings(spark, folder))
+
+
+def raters_in_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many users rated each movie in every year and decade, from stored monthly summaries."""
+    path = fresh_dir(spark, "monthly-raters")
+    audience.monthly_raters(_ratings(spark, folder)).write.parquet(path)
+    return audience.raters_in_periods(spark.read.parquet(path))
+
+
+def movies_liked_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of movies that at least 2 % of all users, and 40, like."""
+    return audience.movies_liked_together(_ratings(spark, folder))
+
+
 def als_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """10 unrated movies for each user by matrix factorization; user and movie vectors are stored too."""
     return recommendation.als_recommendations(_ratings(spark, folder), _movies(spark, folder), fresh_dir(spark, "rating-vectors"))
