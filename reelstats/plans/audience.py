@@ -13,23 +13,55 @@ from reelstats.functions.time import epoch_to_local_date, epoch_to_month, epoch_
 from reelstats.operators.ranking import top_k_per_group
 
 
-def next_rated_movies(ratings: DataFrame, k: int = 10) -> DataFrame:
-    """The k movies that users most often rated right after each movie: movie_id, rank, next_movie_id, n_users.
+def moves_between_movies(ratings: DataFrame) -> DataFrame:
+    """How many users rated one movie right after another: movie_id, next_movie_id, n_users.
 
     A user rates a movie when they first do so; movies rated at the same time
-    follow the smaller id first. Rows of unknown user or time are left out. A
-    user's rows are reduced to one per movie before they are put in order, so
-    the heaviest user has no more than the number of movies.
+    follow the smaller id first. Rows of unknown user or time are left out.
+    next_movie_id is null for the users who rated nothing after movie_id, so
+    every movie has a row. A user's rows are reduced to one per movie before they
+    are put in order, so the heaviest user has no more than the number of movies.
     """
     known = ratings.where(F.col("user_id").isNotNull() & (F.col("ts") != 0))
     first = known.groupBy("user_id", "movie_id").agg(F.min("ts").alias("ts"))
     following = F.lead("movie_id").over(Window.partitionBy("user_id").orderBy("ts", "movie_id"))
-    pairs = first.select("movie_id", following.alias("next_movie_id")).where(F.col("next_movie_id").isNotNull())
-    counts = pairs.groupBy("movie_id", "next_movie_id").agg(F.count(F.lit(1)).alias("n_users"))
+    moves = first.select("movie_id", following.alias("next_movie_id"))
+    return moves.groupBy("movie_id", "next_movie_id").agg(F.count(F.lit(1)).alias("n_users"))
+
+
+def next_rated_movies(ratings: DataFrame, k: int = 10) -> DataFrame:
+    """The k movies that users most often rated right after each movie: movie_id, rank, next_movie_id, n_users."""
+    counts = moves_between_movies(ratings).where(F.col("next_movie_id").isNotNull())
     ranked = top_k_per_group(counts, ["movie_id"], [F.desc("n_users"), F.asc("next_movie_id")], k)
     return ranked.select("movie_id", "rank", "next_movie_id", "n_users")
 
 
+def central_movies(ratings: DataFrame, follow: float = 0.85, precision: float = 1e-9) -> DataFrame:
+    """The share of steps that an endless walk from rated movie to next rated movie spends at each: movie_id, score.
+
+    With probability ``follow`` the walk goes on to a movie that users rated next, in proportion to their number;
+    otherwise, and always where nobody went on, to any movie. The scores add up to 1. They are improved step by step
+    until no score changes by more than ``precision`` of itself; each step's scores are checkpointed.
+    """
+    moves = moves_between_movies(ratings).checkpoint()
+    onward = moves.where(F.col("next_movie_id").isNotNull())
+    going = onward.groupBy("movie_id").agg(F.sum("n_users").alias("n_going"))
+    ways = onward.join(going, "movie_id").select("movie_id", "next_movie_id", (F.col("n_users") / F.col("n_going")).alias("share")).checkpoint()
+    movies = moves.select("movie_id").distinct().checkpoint()
+    n_movies = movies.count()
+    scores = movies.withColumn("score", F.lit(1.0 / max(n_movies, 1)))
+    change = 1.0 if n_movies else 0.0
+    while change > precision:
+        arriving = scores.join(ways, "movie_id").select(F.col("next_movie_id").alias("movie_id"), (F.col("score") * F.col("share")).alias("arrived"), F.lit(0.0).alias("before"))
+        staying = scores.select("movie_id", F.lit(0.0).alias("arrived"), F.col("score").alias("before"))
+        step = arriving.unionByName(staying).groupBy("movie_id").agg(F.sum("arrived").alias("arrived"), F.sum("before").alias("before")).checkpoint()
+        anywhere = (1 - follow * step.agg(F.sum("arrived")).first()[0]) / n_movies
+        score = follow * F.col("arrived") + anywhere
+        change = step.agg(F.max(F.abs(score - F.col("before")) / score)).first()[0]
+        scores = step.select("movie_id", score.alias("score"))
+    return scores
+
+
 def user_retention_by_cohort(ratings: DataFrame, tz: str = "UTC") -> DataFrame:
     """How many users of each starting month rate in each later month.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -176,19 +176,23 @@ def apply_catalog_drop(spark: SparkSession, table_root: str, loaded: DataFrame,
     return apply_input(spark, table_root, HISTORY_TABLE, f"drop {drop}", lambda history: extend_history(history, loaded, drop))
 
 
-def titles_under_several_ids(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Titles that several movie ids carry, with the ratings those ids hold together.
-
-    Titles agree when their composed (NFC), lower-cased forms do, white space at
-    the ends aside and inner runs of it read as one. Columns: title (the first
-    spelling in code-point order), n_movies, first_movie_id, n_ratings, avg_rating.
-    """
+def folded_title(title: str) -> Column:
+    """A title as it is compared: composed (NFC), lower case, without outer white space and with inner runs of it as one blank."""
 
     # Defined here so that it is shipped to the executors by value.
     def folded(titles: pd.Series) -> pd.Series:
         return titles.map(lambda title: " ".join(unicodedata.normalize("NFC", title).lower().split()), na_action="ignore").astype(object)
 
-    listed = movies.select("movie_id", "title", F.pandas_udf(folded, "string")("title").alias("_key")).where(F.col("_key") != "")
+    return F.pandas_udf(folded, "string")(title)
+
+
+def titles_under_several_ids(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Titles that several movie ids carry, with the ratings those ids hold together.
+
+    Titles agree when their forms by :func:`folded_title` do. Columns: title (the first
+    spelling in code-point order), n_movies, first_movie_id, n_ratings, avg_rating.
+    """
+    listed = movies.select("movie_id", "title", folded_title("title").alias("_key")).where(F.col("_key") != "")
     ids = listed.groupBy("_key", "movie_id").agg(F.min("title").alias("title"))
     joined = ids.join(rating_totals(ratings, "movie_id"), "movie_id", "left")
     found = joined.groupBy("_key").agg(

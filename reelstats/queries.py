@@ -19,7 +19,7 @@ from reelstats.functions.text import strip_one_cr
 from reelstats.operators import aggregates, filters
 from reelstats.operators.joins import attach_catalog
 from reelstats.operators.ranking import top_k as take_top
-from reelstats.plans import audience, catalog, genres, history, jobs, prediction, profiles, rankings, recommendation, similarity, storage, taste, timeline, totals
+from reelstats.plans import audience, catalog, genres, history, jobs, prediction, profiles, rankings, recommendation, similarity, spelling, storage, taste, timeline, totals
 from reelstats.session import fresh_dir
 from reelstats.sinks import reports
 from reelstats.sources import tables, text
@@ -524,6 +524,16 @@ def movies_liked_together(spark: SparkSession, folder: str) -> DataFrame:
     return audience.movies_liked_together(_ratings(spark, folder))
 
 
+def central_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """How often users end up at each movie when they go on from one rated movie to the next."""
+    return audience.central_movies(_ratings(spark, folder))
+
+
+def misspelt_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog titles that differ only by a typing error."""
+    return spelling.misspelt_titles(_movies(spark, folder))
+
+
 def als_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """10 unrated movies for each user by matrix factorization; user and movie vectors are stored too."""
     return recommendation.als_recommendations(_ratings(spark, folder), _movies(spark, folder), fresh_dir(spark, "rating-vectors"))
@@ -588,6 +598,23 @@ def ingest_rating_lines_stream(spark: SparkSession, folder: str) -> DataFrame:
     return typed
 
 
+def catalogued_ratings_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream both drops into typed tables and quarantines, and match the typed ratings with the typed catalog rows."""
+    out = fresh_dir(spark, "catalogued_ratings_stream")
+    rating_lines = tables.read_table_stream(spark, f"{folder}/rating_lines.parquet", schemas.TEXT_LINES)
+    movie_lines = tables.read_table_stream(spark, f"{folder}/movie_lines.parquet", schemas.TEXT_LINES)
+    ingests = [
+        rating_streams.start_line_ingest(rating_lines, f"{out}/ratings", f"{out}/ratings-checkpoint"),
+        rating_streams.start_catalog_ingest(movie_lines, f"{out}/movies", f"{out}/movies-checkpoint"),
+    ]
+    for ingest in ingests:
+        ingest.awaitTermination()
+    ratings = rating_streams.ingested_stream(spark, f"{out}/ratings", schemas.LOADED_RATINGS)
+    movies = rating_streams.ingested_stream(spark, f"{out}/movies", schemas.LOADED_MOVIES)
+    rating_streams.start_catalogued_ratings(ratings, movies, f"{out}/result", f"{out}/checkpoint").awaitTermination()
+    return rating_streams.read_catalogued_ratings(spark, f"{out}/result")
+
+
 # DuckDB SQL stating the report queries over tables named ratings and movies.
 SINK_TITLES_SQL = reports.title_lines_sql(rankings.MOST_RATED_SQL, "n_ratings DESC, movie_id, title NULLS FIRST")
 SINK_TUPLE_REPORT_SQL = reports.id_count_title_lines_sql(

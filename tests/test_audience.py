@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import UTC, date, datetime
-from itertools import combinations
+from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 
 from reelstats import queries as q
@@ -46,3 +47,33 @@ def test_movies_liked_together_match_a_count_of_all_sets(spark):
         expected = {s: n for s, n in counts.items() if n >= max(users, share * 200)}
         assert len(found) == len(expected) > 0 and {tuple(r.movie_ids): r.n_users for r in found} == expected
     assert audience.movies_liked_together(spark.createDataFrame([], schemas.RATINGS)).count() == 0
+
+
+def walk_shares(moves, movies, follow=0.85):
+    """The long-run shares by solving the linear equations of the walk."""
+    place = {m: i for i, m in enumerate(sorted(movies))}
+    chances = np.zeros((len(place), len(place)))
+    for (movie, following), n in moves.items():
+        chances[place[movie], place[following]] = n
+    going = chances.sum(axis=1, keepdims=True)
+    steps = np.where(going > 0, follow * chances / np.maximum(going, 1) + (1 - follow) / len(place), 1 / len(place))
+    shares = np.linalg.solve(np.vstack([(steps.T - np.eye(len(place)))[:-1], np.ones(len(place))]), np.eye(len(place))[-1])
+    return {m: shares[i] for m, i in place.items()}
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_central_movies_solve_the_equations_of_the_walk(spark, data_dir, name):
+    folder, first = tables_folder(data_dir, name), defaultdict(dict)
+    for row in spark.read.parquet(f"{folder}/ratings.parquet").where("user_id IS NOT NULL AND ts <> 0").collect():
+        first[row.user_id][row.movie_id] = min(row.ts, first[row.user_id].get(row.movie_id, row.ts))
+    moves, movies = Counter(), {m for rated in first.values() for m in rated}
+    for rated in first.values():
+        moves.update(pairwise(sorted(rated, key=lambda m: (rated[m], m))))
+    found = {r.movie_id: r.score for r in q.central_movies(spark, folder).collect()}
+    assert found == pytest.approx(walk_shares(moves, movies), rel=1e-6) and sum(found.values()) == pytest.approx(1)
+
+
+def test_central_movies_without_moves_are_equal(spark):
+    ratings = spark.createDataFrame([(1, 5, 3.0, 9), (2, 6, 3.0, 9), (None, 7, 3.0, 9), (3, 8, 3.0, 0)], schemas.RATINGS)
+    assert sorted(map(tuple, audience.central_movies(ratings).collect())) == [(5, 0.5), (6, 0.5)]
+    assert audience.central_movies(ratings.limit(0)).count() == 0
