@@ -1,7 +1,7 @@
 """Token counts of whole texts under a unigram model, without encoding them.
 
 A text is cut into pre-tokens, and each distinct one is scored once. They are arranged in a trie, so
-that words with a common beginning share the work for it: the best score of every prefix is computed
+that words with a common beginning share the work for it (very long ones, as in texts without blanks, are scored alone): the best score of every prefix is computed
 once, level by level, from those of shorter prefixes and the piece that leads on. Nodes where a
 pre-token ends store how many tokens its best path has.
 """
@@ -22,6 +22,8 @@ UNKNOWN_PENALTY = 10.0
 """How much less likely, in nats, than the rarest piece a character that is no piece is; it counts one token per byte."""
 TABLE_WORDS = 2_000_000
 """The table of counted pre-tokens starts afresh beyond this size; results don't depend on it."""
+LONG_WORD = 1_000
+"""Pre-tokens of more bytes share too little with others for a trie, and are scored one by one."""
 BLANK = ord(" ")
 
 
@@ -104,6 +106,45 @@ def trie_counts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: P
     return counts
 
 
+def long_word_count(data: np.ndarray, start: int, end: int, table: PieceTable, hashed: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> int:
+    """Tokens on the likeliest path of one word, as :func:`trie_counts` finds them, in one pass from its start to its end."""
+    going = np.flatnonzero(np.append(data[start + 1 : end] & 0xC0 != 0x80, True)) + start + 1
+    character = np.zeros(end - start + 1, np.int64)
+    steps = []
+    for length in range(1, max(table.longest, 4) + 1):
+        going = going[going - length >= start]
+        if not len(going):
+            break
+        piece = hashed(going - length, going)
+        value = table.scores_of(piece)
+        first = (character[going - start] == 0) & (data[going - length] & 0xC0 != 0x80)
+        character[going[first] - start] = length
+        unknown = first & np.isinf(value)
+        value[unknown] = table.unknown
+        is_step = np.isfinite(value)
+        steps.append((going[is_step] - start, np.full(is_step.sum(), length), value[is_step], np.where(unknown, length, 1)[is_step]))
+        going = going[table.may_end(piece) | (character[going - start] == 0)]
+    ends, lengths, values, added = (np.concatenate(parts) for parts in zip(*steps, strict=True))
+    order = np.argsort(ends, kind="stable")
+    scores, tokens = [-math.inf] * (end - start + 1), [0] * (end - start + 1)
+    scores[0] = 0.0
+    for at, length, value, more in zip(*(part[order].tolist() for part in (ends, lengths, values, added)), strict=True):
+        total, path = scores[at - length] + value, tokens[at - length] + more
+        if total > scores[at] or (total == scores[at] and path < tokens[at]):
+            scores[at], tokens[at] = total, path
+    return tokens[-1]
+
+
+def word_counts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: PieceTable, hasher: texts.SpanHasher) -> np.ndarray:
+    """Tokens of each of the given distinct words."""
+    counts, long = np.zeros(len(starts), np.int64), ends - starts > LONG_WORD
+    counts[~long] = trie_counts(data, starts[~long], ends[~long], table, hasher)
+    if long.any():
+        hashed = hasher.over(data)
+        counts[long] = [long_word_count(data, start, end, table, hashed) for start, end in zip(starts[long].tolist(), ends[long].tolist(), strict=True)]
+    return counts
+
+
 def counter(table: PieceTable) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Arrow function that replaces the last column, a text, by its number of tokens."""
 
@@ -126,7 +167,7 @@ def counter(table: PieceTable) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
                     known, counts = known[:0], counts[:0]
                 new = np.flatnonzero(~np.isin(words, known, assume_unique=True))
                 places = np.searchsorted(known, words[new])
-                counts = np.insert(counts, places, trie_counts(data, starts[one[new]], ends[one[new]], table, hasher))
+                counts = np.insert(counts, places, word_counts(data, starts[one[new]], ends[one[new]], table, hasher))
                 known = np.insert(known, places, words[new])
                 sums = np.concatenate([[0], np.cumsum(counts[np.searchsorted(known, words)][which])])
                 totals.append(np.diff(sums[np.searchsorted(starts, offsets)]))

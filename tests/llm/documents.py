@@ -34,3 +34,11 @@ ODD_TEXTS = {
     108: "z" * 20_000,
     109: "  lead and trail  ",
 }
+
+LONG_TEXTS = {
+    120: "7" * 200_000,
+    121: "4" * 50_000 + "x",
+    122: "漢字仮名交じり文" * 8_000,
+    123: " ".join(f"10.{i % 250}.{i // 250}.7" for i in range(10_000)),
+}
+"""Long texts of kinds that searches may stumble over: digits in a row, no blanks, many addresses."""

@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from reelstats.llm import pieces, token_counts, token_shards
 from reelstats.llm.key_index import KeyIndex
-from tests.llm.documents import ODD_TEXTS, frame, words
+from tests.llm.documents import LONG_TEXTS, ODD_TEXTS, frame, words
 
 TEXTS = ODD_TEXTS | {i: words(i, 40 * i) for i in range(1, 12)} | {20: "tab\tand \n mixed  blanks 　 it's</s> <|endoftext|>", 21: "<|endoftext|>", 22: "a <|endoftext|> b<|endoftext|><|endoftext|>  c <|endof text|>"}
 
@@ -78,7 +78,8 @@ def fewest_likeliest(text, vocabulary):
 
 def test_counts_are_those_of_the_likeliest_path(spark, tokenizers):
     vocabulary = token_counts.zipf_vocabulary(f"{tokenizers}/piece_bpe_32k.model")
-    found = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(frame(spark, TEXTS), vocabulary).collect()}
-    assert found == {i: fewest_likeliest(text, vocabulary) for i, text in TEXTS.items()}
+    known = TEXTS | LONG_TEXTS
+    found = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(frame(spark, known), vocabulary).collect()}
+    assert found == {i: fewest_likeliest(text, vocabulary) for i, text in known.items()}
     with pytest.raises(ValueError):
         token_counts.count_tokens(frame(spark, {}), {b"a b": -1.0})
