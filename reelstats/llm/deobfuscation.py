@@ -25,14 +25,19 @@ REPEAT_COST = 1.0
 SYMBOLS = 28
 """Character classes of the model: 0 for anything between words, 1-26 for a-z, 27 for characters beyond ASCII."""
 CACHED_WORDS = 200_000
+CACHED_LENGTH = 64
 
-_LIKE = "0-9@$!|+"
+_SIGN = r"A-Za-z0-9@$!|+"
+_BETWEEN = r"[ ._*-]"
 DISGUISED = re.compile(
-    rf"(?<![A-Za-z{_LIKE}])(?:[A-Za-z{_LIKE}][ ._*-]){{3,}}[A-Za-z{_LIKE}](?![A-Za-z{_LIKE}])"
-    rf"|[A-Za-z{_LIKE}]*(?:[{_LIKE}][A-Za-z]|([A-Za-z])\1\1)(?:[A-Za-z{_LIKE}]*[A-Za-z0-9])?",
+    rf"(?<![{_SIGN}])(?:"
+    rf"(?:(?:[{_SIGN}]{_BETWEEN}){{3,}}[{_SIGN}]|[{_SIGN}]({_BETWEEN}{{1,2}})[{_SIGN}](?:\1[{_SIGN}])+)(?![{_SIGN}])"
+    rf"|(?=[{_SIGN}]*?(?:[0-9@$!|+][A-Za-z]|[A-Za-z][0-9@$]|([A-Za-z])\2\2))[{_SIGN}]*[A-Za-z0-9@$])",
     re.IGNORECASE,
 )
-"""Single characters set apart, or a word with a look-alike before a letter or a letter three times in a row."""
+"""Four or more single characters set apart, or three with the same separators between; or a word in which a look-alike
+stands next to a letter or a letter three times in a row. Marks that end a sentence don't count at the end of a word.
+A match starts where a run of letters and look-alikes does, so that long runs are read only once."""
 
 
 def character_classes() -> np.ndarray:
@@ -71,12 +76,13 @@ class Restorer:
 
     def word(self, written: str) -> str:
         """The likeliest letters behind one stretch of letters and look-alikes."""
-        paths = {(0, 0): (0.0, "")}
+        # Each path ends in (letters added last, the path before), so that long stretches are not copied at each step.
+        paths = {(0, 0): (0.0, None)}
         for match in re.finditer(r"(.)\1*", written):
             letters = LOOK_ALIKES.get(match[1], match[1])
             length = len(match[0])
             options = [(letter * n, REPEAT_COST * (n > 1 and length > 2)) for letter in letters for n in range(1, min(length, 2) + 1) if n == length or length > 2]
-            reached: dict[tuple[int, int], tuple[float, str]] = {}
+            reached: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             for (before, last), (score, done) in paths.items():
                 for added, cost in options:
                     a, b, total = before, last, score - cost
@@ -85,12 +91,21 @@ class Restorer:
                         total += self._model[a][b][code]
                         a, b = b, code
                     if (a, b) not in reached or total > reached[a, b][0]:
-                        reached[a, b] = total, done + added
+                        reached[a, b] = total, (added, done)
             paths = reached
-        return max((score + self._model[a][b][0], done) for (a, b), (score, done) in paths.items())[1]
+        _, done = max(((score + self._model[a][b][0], done) for (a, b), (score, done) in paths.items()), key=lambda path: path[0])
+        restored = []
+        while done:
+            added, done = done
+            restored.append(added)
+        return "".join(reversed(restored))
 
     def _plain(self, match: re.Match[str]) -> str:
-        written = re.sub(r"[ ._*-]", "", match[0].lower())
+        if not re.search("[A-Za-z]", match[0]):
+            return match[0]
+        written = re.sub(_BETWEEN, "", match[0].lower())
+        if len(written) > CACHED_LENGTH:
+            return self.word(written)
         if written not in self._known:
             if len(self._known) >= CACHED_WORDS:
                 self._known.clear()
@@ -111,14 +126,22 @@ class Restorer:
 
 def has_signs(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Whether each text may hold a disguised stretch."""
-    letters, alike = np.zeros(256, bool), np.zeros(256, bool)
+    letters, alike, ending = np.zeros(256, bool), np.zeros(256, bool), np.zeros(256, bool)
     letters[ord("a") : ord("z") + 1] = True
     alike[[ord(c) for c in LOOK_ALIKES] + [ord("2")]] = True
-    data = np.concatenate([texts.lower_case_table()[data], np.zeros(6, np.uint8)])
-    letter, like, size = letters[data], alike[data], len(data) - 6
-    single = letter | like
-    apart = single[:size] & single[2 : size + 2] & single[4 : size + 4] & ~single[1 : size + 1] & ~single[3 : size + 3] & ~single[5 : size + 5]
-    replaced = like[:size] & letter[1 : size + 1]
-    repeated = letter[:size] & (data[:size] == data[1 : size + 1]) & (data[:size] == data[2 : size + 2])
-    seen = np.concatenate([[0], np.cumsum(apart | replaced | repeated)])
+    ending[[ord(c) for c in "0123456789@$"]] = True
+    size = len(data)
+    data = np.concatenate([texts.lower_case_table()[data], np.zeros(2, np.uint8)])
+    letter, after = letters[data], data[1 : size + 1]
+    found = alike[data[:size]] & letters[after] | letter[:size] & (ending[after] | (data[:size] == after) & (after == data[2 : size + 2]))
+    # Single characters: nothing of the kind beside them in their own text.
+    single = (letter | alike[data])[:size]
+    beside_left, beside_right = np.append(False, single[:-1])[:size], np.append(single[1:], False)[:size]
+    filled = np.flatnonzero(np.diff(offsets))
+    beside_left[offsets[filled]] = False
+    beside_right[offsets[filled + 1] - 1] = False
+    alone = np.flatnonzero(single & ~beside_left & ~beside_right)
+    near = np.diff(alone) <= 3
+    found[alone[:-2][near[:-1] & near[1:]]] = True
+    seen = np.concatenate([[0], np.cumsum(found)])
     return seen[offsets[1:]] > seen[offsets[:-1]]

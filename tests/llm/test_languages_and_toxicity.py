@@ -1,9 +1,13 @@
+import re
+from itertools import product
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from reelstats.llm import deobfuscation, language, toxicity
-from tests.llm.documents import ODD_TEXTS, frame, words
+from tests.llm.documents import LONG_TEXTS, ODD_TEXTS, frame, words
 
 SYLLABLES = {"aa": "ka lo mi ter an do", "bb": "sch ung ver ein ich", "cc": "eau ique ment ouais"}
 INSULTS = ["grumbol", "snarvick", "plodwit"]
@@ -69,23 +73,49 @@ def test_toxicity_of_held_out_and_disguised_texts(spark):
 
 
 def test_toxicity_with_odd_rows_and_labels(spark):
-    rows = frame(spark, [*ODD_TEXTS.items(), (100, None), (None, "a")])
+    rows = frame(spark, [*ODD_TEXTS.items(), *LONG_TEXTS.items(), (100, None), (None, "a")])
     for labels in ([], [(103, 1), (104, None)], [(103, 0), (106, 0)]):
         model = toxicity.fit_toxicity(rows, spark.createDataFrame(labels, "doc_id long, toxic int"))
         found = toxicity.score_toxicity(rows, model).collect()
-        assert len(found) == len(ODD_TEXTS) + 2 and all(0 <= r.score <= 1 for r in found)
+        assert len(found) == rows.count() and all(0 <= r.score <= 1 for r in found)
 
 
-def test_restoring_prefers_likely_letters():
-    text = "the idle clown is silent and a solid stone lies in the field " * 20
+def model_of(text):
     counts = np.full((28, 28, 28), 0.1)
-    codes = [0, 0, *[ord(c) - 96 if c != " " else 0 for c in text]]
+    codes = [0, 0, *[ord(c) - 96 if c.isalpha() else 0 for c in text]]
     for a, b, c in zip(codes, codes[1:], codes[2:], strict=False):
         counts[a, b, c] += 1
-    restorer = deobfuscation.Restorer(np.log(counts / counts.sum(axis=2, keepdims=True)))
+    return np.log(counts / counts.sum(axis=2, keepdims=True))
+
+
+def test_restoring_prefers_likely_letters():
+    restorer = deobfuscation.Restorer(model_of("the idle clown is silent and a solid stone lies in the field; an idiot, an ass " * 20))
+    # Disguises made up for the test: at the end of words, of three letters, with wide gaps, and marks that disguise nothing.
+    written = ["a55 idio7, a$$!", "an a s s", "t  h  e  idle", "1 2 3 4", "field! 42", "so e.g. a stone"]
+    plain = ["ass idiot, ass!", "an ass", "the  idle", "1 2 3 4", "field! 42", "so e.g. a stone"]
+    assert restorer.column(pa.array(written)).to_pylist() == plain
     assert restorer.text("a CL0WN, s0l1d; s i l e n t fiiiield 42 x") == "a clown, solid; silent field 42 x"
 
 
+def test_decoder_finds_the_best_of_all_paths():
+    model = model_of("the idle clown is silent and a solid stone lies in the field " * 20)
+
+    def score(letters):
+        codes = [0, 0, *[ord(c) - 96 if c.isalpha() else 0 for c in letters], 0]
+        return sum(model[a, b, c] for a, b, c in zip(codes, codes[1:], codes[2:], strict=False))
+
+    for written in ("1d1e", "s0l1d", "f|||eeeld", "11", "9++1", "sssst0nnn3", "2|x", "a"):
+        options = []
+        for match in re.finditer(r"(.)\1*", written):
+            n = len(match[0])
+            kept = {n: 0.0} if n < 3 else {1: 0.0, 2: deobfuscation.REPEAT_COST}
+            options.append([(letter * k, cost) for letter in deobfuscation.LOOK_ALIKES.get(match[1], match[1]) for k, cost in kept.items()])
+        paths = {"".join(a for a, _ in path): sum(c for _, c in path) for path in product(*options)}
+        best = max(score(letters) - cost for letters, cost in paths.items())
+        found = deobfuscation.Restorer(model).word(written)
+        assert np.isclose(score(found) - paths[found], best)
+
+
 def test_language_training_draws_enough_words():
     """Short texts need many known words, so training must not shrink to a few chains."""
     sample = pd.DataFrame({"text": [words(k, 200, s) for k, s in enumerate(SYLLABLES.values())], "lang": list(SYLLABLES)})
