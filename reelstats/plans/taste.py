@@ -3,32 +3,31 @@
 A user's feature for a genre is the user's average rating in that genre minus
 the user's overall average (0 for genres the user never rated), so clusters
 reflect which genres a user prefers rather than how generously they rate.
-Genres are hashed to a fixed number of features, so odd genre names neither
-widen the table nor get lost.
+Every genre name in use has a feature of its own.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.plans.genres import user_genre_preferences
 
-GENRE_FEATURES = 128
 
-
-def user_genre_features(ratings: DataFrame, movies: DataFrame, size: int = GENRE_FEATURES) -> DataFrame:
-    """One row per user: user_id and ``features``, a vector of ``size`` leanings; genres that share a place add up."""
+def user_genre_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """One row per user: user_id and ``features``, a vector with the user's leaning for each genre, in order of the names."""
     prefs = user_genre_preferences(ratings, movies).checkpoint()
     overall = prefs.groupBy("user_id").agg(
         (F.sum(F.col("avg_rating") * F.col("n_ratings")) / F.sum("n_ratings")).alias("_user_avg")
     )
-    place = F.pmod(F.xxhash64("genre"), F.lit(size)).cast("int")
-    leanings = prefs.join(overall, "user_id").groupBy("user_id", place.alias("place")).agg(F.sum(F.col("avg_rating") - F.col("_user_avg")).alias("lean"))
+    numbered = StringIndexer(inputCol="genre", outputCol="_number", stringOrderType="alphabetAsc").fit(prefs)
+    last = max(len(numbered.labels), 1) - 1
+    leanings = numbered.transform(prefs).join(overall, "user_id").select("user_id", F.col("_number").cast("int").alias("place"), (F.col("avg_rating") - F.col("_user_avg")).alias("lean"))
     by_place = leanings.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("place", "lean"))).alias("by_place"))
-    filled = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda k: F.coalesce(F.element_at("by_place", k), F.lit(0.0)))
+    filled = F.transform(F.sequence(F.lit(0), F.lit(last)), lambda k: F.coalesce(F.element_at("by_place", k), F.lit(0.0)))
     return by_place.select("user_id", array_to_vector(filled).alias("features"))
 
 

@@ -78,3 +78,12 @@ def test_models_of_no_ratings(structured):
     row = prediction.evaluate(ratings.limit(0), movies).first()
     assert (row.n_train, row.n_test, row.rmse) == (0, 0, None)
     assert taste.taste_clusters(ratings.limit(0), movies).count() == 0
+
+
+def test_each_genre_has_its_own_feature(spark):
+    # Made-up ratings: the one user prefers Adventure to children.
+    names = ["Adventure", "children", "Drama"]
+    movies = spark.createDataFrame([(m, f"Movie {m}", name) for m, name in enumerate(names)], "movie_id bigint, title string, genres string")
+    ratings = spark.createDataFrame([(1, 0, 5.0, 9), (1, 1, 1.0, 9), (2, 2, 3.0, 9)], "user_id bigint, movie_id bigint, rating double, ts bigint")
+    found = {r.user_id: r.features.toArray().tolist() for r in taste.user_genre_features(ratings, movies).collect()}
+    assert found == {1: [2.0, 0.0, -2.0], 2: [0.0, 0.0, 0.0]}
