@@ -32,9 +32,14 @@ def _listed(names: list[str], rows: list[tuple[int, ...]]) -> Column:
     return F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in zip(names, row, strict=True)]) for row in rows])
 
 
+def _odd_letters() -> Column:
+    """64 bits that tell which letters occur an odd number of times; an edit changes two of them at most."""
+    return F.expr("aggregate(split(letters, ''), 0L, (bits, letter) -> if(letter = '', bits, bits ^ shiftleft(1L, ascii(letter) & 63)))")
+
+
 def _keyed(titles: DataFrame, tries: Column) -> DataFrame:
-    """(key, id, n_letters) for each try: two parts that a title of ``longer`` fewer letters may have in common with this one."""
-    tried = titles.select("id", "letters", "digits", F.char_length("letters").alias("n_letters"), F.explode(tries).alias("t"))
+    """(key, id, n_letters, odd) for each try: two parts that a title of ``longer`` fewer letters may have in common with this one."""
+    tried = titles.select("id", "letters", "digits", "odd", F.char_length("letters").alias("n_letters"), F.explode(tries).alias("t"))
     length = F.col("n_letters") - F.col("t.longer")
 
     def part(number: Column, shift: Column) -> tuple[Column, Column]:
@@ -44,7 +49,7 @@ def _keyed(titles: DataFrame, tries: Column) -> DataFrame:
     first_at, first = part(F.col("t.a"), F.col("t.shift_a"))
     second_at, second = part(F.col("t.b"), F.col("t.shift_b"))
     possible = (length >= 0) & (first_at >= 0) & (second_at >= 0)
-    return tried.where(possible).select(F.xxhash64("digits", length, "t.a", "t.b", first, second).alias("key"), "id", "n_letters")
+    return tried.where(possible).select(F.xxhash64("digits", length, "t.a", "t.b", first, second).alias("key"), "id", "n_letters", "odd")
 
 
 def misspelt_titles(movies: DataFrame) -> DataFrame:
@@ -55,7 +60,9 @@ def misspelt_titles(movies: DataFrame) -> DataFrame:
     smallest movie_id that carries it. Null and blank titles are left out, and repeated catalog rows change nothing.
 
     No pair is missed: of four parts of a title's letters, two edits leave two unchanged and move them by two places
-    at most. So only titles with two such parts and all digits in common are compared, whatever the catalog's size.
+    at most. So only titles with two such parts and all digits in common are compared, whatever the catalog's size, and
+    of these only titles with nearly the same letters. Each title is tried in many ways, so the joins shuffle both
+    sides: Spark would take the tries for as small as the catalog, and broadcast them.
     """
     folded = movies.select("movie_id", folded_title("title").alias("title")).where(F.col("title") != "")
     titles = (
@@ -68,15 +75,17 @@ def misspelt_titles(movies: DataFrame) -> DataFrame:
             F.regexp_replace("title", "[^0-9]", "").alias("digits"),
             F.regexp_replace("title", "[0-9 ()]", "").alias("letters"),
         )
+        .withColumn("odd", _odd_letters())
         .checkpoint()
     )
     names = ["a", "b", "longer", "shift_a", "shift_b"]
     own = _keyed(titles, _listed(names, [(*pair, 0, 0, 0) for pair in _part_pairs()]))
     tried = _keyed(titles, _listed(names, [(*pair, *shift) for pair in _part_pairs() for shift in _shifts()]))
-    alike = own.alias("o").join(tried.alias("t"), "key").where("o.n_letters < t.n_letters OR (o.n_letters = t.n_letters AND o.id < t.id)")
+    alike = own.alias("o").join(tried.alias("t").hint("merge"), "key").where("o.n_letters < t.n_letters OR (o.n_letters = t.n_letters AND o.id < t.id)")
+    alike = alike.where(F.bit_count(F.col("o.odd").bitwiseXOR(F.col("t.odd"))) <= 2 * MOST_EDITS)
     pairs = alike.select(F.col("o.id").alias("id"), F.col("t.id").alias("other_id")).distinct()
     others = titles.select(*[F.col(name).alias(f"other_{name}") for name in ("id", "title", "movie_id", "digits")])
-    compared = pairs.join(titles, "id").join(others, "other_id").where("digits = other_digits")
+    compared = pairs.join(titles.hint("merge"), "id").join(others.hint("merge"), "other_id").where("digits = other_digits")
     found = compared.withColumn("n_edits", F.levenshtein("title", "other_title", MOST_EDITS)).where("n_edits > 0")
     in_order = F.col("title") < F.col("other_title")
     one, other = F.struct("title", "movie_id"), F.struct(F.col("other_title").alias("title"), F.col("other_movie_id").alias("movie_id"))

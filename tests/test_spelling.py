@@ -68,5 +68,10 @@ def test_edits_anywhere_in_titles_of_any_length(spark):
     assert len(found) == len(expected) > 100 and {tuple(r) for r in found} == expected
 
 
+def test_tried_titles_are_never_broadcast(spark, data_dir):
+    found = q.misspelt_titles(spark, tables_folder(data_dir, "sf0.001"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_titles(spark):
     assert misspelt_titles(spark.createDataFrame([], schemas.MOVIES)).count() == 0
