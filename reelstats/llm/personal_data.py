@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -21,11 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstats.llm import texts
-from reelstats.llm.samples import labelled_sample
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE_DOCUMENTS = 20_000
-"""Most documents whose candidates the trees are fitted on."""
+MOST_HELD = 20_000
+"""Most different examples that a task counts before it passes them on."""
 TREES, DEPTH = 10, 4
 PRECISION = 0.95
 """Least share of true ones among the held-out examples that a kind's threshold accepts."""
@@ -145,19 +145,34 @@ def looks_disguised(kind: str, written: str, before: str, after: str) -> bool:
     return not goes_on and bool(CUES.search(before) or (len(_digits(written)) > 8 and PHONE_GROUPS.fullmatch(written)))
 
 
+def _labelled(text: str) -> Iterator[tuple[int, tuple[float, ...], float, bool]]:
+    """(kind, features, label, certain) of a text's certain spans, their variants and the candidates that don't look disguised."""
+    certain = certain_spans(text)
+    taken = Covered((start, end) for _, start, end in certain)
+    spans = [(*span, True) for span in certain] + [(*span, False) for span in candidates(text) if not taken.touches(*span[1:])]
+    for kind, start, end, true in spans:
+        written, before, after = text[start:end], text[max(0, start - CONTEXT) : start], text[end : end + 8]
+        if true or not looks_disguised(kind, written, before, after):
+            forms = [(written, true), *(variants(kind, written) if true else [])]
+            for form, label in forms:
+                yield KINDS.index(kind), tuple(described(kind, form, before, after)), float(label), true and form == written
+
+
 def _examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The examples of all texts, equal ones counted together as far as a task holds them."""
+
+    def counted(counts: Counter) -> pd.DataFrame:
+        return pd.DataFrame([(*example, n) for example, n in counts.items()], columns=["kind", "features", "label", "certain", "n"])
+
+    counts: Counter = Counter()
     for batch in batches:
-        rows = []
         for text in batch["text"].dropna():
-            certain = certain_spans(text)
-            taken = Covered((start, end) for _, start, end in certain)
-            spans = [(*span, True) for span in certain] + [(*span, False) for span in candidates(text) if not taken.touches(*span[1:])]
-            for kind, start, end, true in spans:
-                written, before, after = text[start:end], text[max(0, start - CONTEXT) : start], text[end : end + 8]
-                if true or not looks_disguised(kind, written, before, after):
-                    forms = [(written, true), *(variants(kind, written) if true else [])]
-                    rows += [(KINDS.index(kind), described(kind, form, before, after), float(label), true and form == written) for form, label in forms]
-        yield pd.DataFrame(rows, columns=["kind", "features", "label", "certain"])
+            for example in _labelled(text):
+                counts[example] += 1
+                if len(counts) >= MOST_HELD:
+                    yield counted(counts)
+                    counts.clear()
+    yield counted(counts)
 
 
 @dataclass(frozen=True)
@@ -188,26 +203,25 @@ def _trees(model: GBTClassificationModel) -> list[tuple | float]:
     return [_nested(tree._call_java("rootNode"), weight) for tree, weight in zip(model.trees, model.treeWeights, strict=True)]
 
 
-def fit_personal_data(documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> PersonalDataModel:
-    """Fits the trees on the certain spans of a bounded sample, their variants and the other candidates there.
+def fit_personal_data(documents: DataFrame, *, text_column: str = "text") -> PersonalDataModel:
+    """Fits the trees on the certain spans of all documents, their variants and the other candidates there.
 
-    Candidates that look disguised are no examples, as nobody knows which of them are true. A quarter of the
-    examples sets the thresholds; certain spans don't count there, as the trees never decide on them. A kind whose
-    true and false examples can't be told apart, or a sample with one sort of example only, gets no spans beyond
-    the certain ones.
+    Equal examples are one row that weighs as many. Candidates that look disguised are no examples, as nobody knows which
+    of them are true. A quarter of the examples sets the thresholds; certain spans don't count there, as the trees never
+    decide on them. A kind whose true and false examples can't be told apart, or documents with one sort of example only,
+    get no spans beyond the certain ones.
     """
     none = PersonalDataModel([], dict.fromkeys(KINDS, float("inf")))
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    sample = labelled_sample(rows, rows.select("id"), SAMPLE_DOCUMENTS, "id")
-    examples = sample.select("text").mapInPandas(_examples, "kind int, features array<double>, label double, certain boolean")
+    found = documents.select(F.col(text_column).alias("text")).mapInPandas(_examples, "kind int, features array<double>, label double, certain boolean, n long")
+    examples = found.groupBy("kind", "features", "label", "certain").agg(F.sum("n").alias("n"))
     examples = examples.withColumn("held_out", F.pmod(F.xxhash64("features", "kind"), F.lit(4)) == 0).checkpoint()
-    learned = examples.where("NOT held_out").select("label", array_to_vector("features").alias("features"))
+    learned = examples.where("NOT held_out").select("label", array_to_vector("features").alias("features"), F.col("n").cast("double").alias("weight"))
     if learned.select("label").distinct().count() < 2:
         return none
-    model = PersonalDataModel(_trees(GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=3).fit(learned)), {})
+    model = PersonalDataModel(_trees(GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=3, weightCol="weight").fit(learned)), {})
     score = F.pandas_udf(lambda column: column.map(model.score).astype(float), T.DoubleType())
-    decided = examples.where("held_out AND NOT certain").select("kind", "label", score("features").alias("score"))
-    counts = decided.groupBy("kind", "score").agg(F.count_if(F.col("label") == 1).alias("true"), F.count("*").alias("n")).toPandas()
+    decided = examples.where("held_out AND NOT certain").select("kind", "label", "n", score("features").alias("score"))
+    counts = decided.groupBy("kind", "score").agg(F.sum(F.col("n") * F.col("label")).alias("true"), F.sum("n").alias("n")).toPandas()
     return PersonalDataModel(model.trees, {kind: _threshold(counts[counts["kind"] == k]) for k, kind in enumerate(KINDS)})
 
 

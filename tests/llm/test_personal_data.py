@@ -63,6 +63,17 @@ def test_disguised_data_is_added_and_redacted(spark):
     assert clean[0] == by_id[0].text.replace("joe.0@mail0.example.com", "[EMAIL]")
 
 
+def test_every_document_is_learned_from(spark, monkeypatch):
+    """Made-up addresses stand in a few of very many documents, so that a sample would hardly hold any."""
+    monkeypatch.setattr(personal_data, "MOST_HELD", 50)
+    rows = spark.range(60_000).selectExpr("id AS doc_id", "if(id % 3000 = 7, concat('write to joe', id, '@mail', id, '.example.com or 5 @ 3.50'), 'plain words') AS text")
+    seen = []
+    fit = personal_data.GBTClassifier.fit
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", lambda self, learned: seen.append(learned) or fit(self, learned))
+    personal_data.fit_personal_data(rows)
+    assert seen[0].where("label = 1").agg({"weight": "sum"}).first()[0] >= 20
+
+
 def test_nothing_to_learn_from_leaves_certain_spans(spark):
     for texts in ({}, {1: "plain words"}):
         model = personal_data.fit_personal_data(frame(spark, texts))
