@@ -7,6 +7,8 @@ rated by a large share of users is spread over many tasks before its final row.
 
 from __future__ import annotations
 
+from math import ceil, log2
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,8 +126,13 @@ def approx_count_distinct_users(ratings: DataFrame, rsd: float = 0.005) -> DataF
 
 
 def approx_distinct_raters_per_movie(ratings: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct known users per movie id (HyperLogLog++ sketches merged per movie)."""
-    return ratings.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).alias("n_users_approx"))
+    """Estimated distinct known users per movie id, with a relative standard deviation of ``rsd`` at most.
+
+    The sketches merged per movie start small and grow with its users, so millions of little rated movies take
+    little memory.
+    """
+    size = min(21, max(4, ceil(2 * log2(1.04 / rsd))))
+    return ratings.groupBy("movie_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", size)).alias("n_users_approx"))
 
 
 def approx_median_rating_per_movie(ratings: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -35,6 +35,11 @@ def test_approx_raters_per_movie_within_bounds(spark, folder):
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
 
 
+def test_sketches_of_raters_grow_with_their_number(spark, folder):
+    plan = q.approx_distinct_raters_per_movie(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan
+
+
 def test_approx_median_is_a_rating_near_the_middle(spark, folder):
     ratings = tables.read_ratings(spark, f"{folder}/ratings.parquet")
     values = {m: sorted(v) for m, v in ratings.groupBy("movie_id").agg(F.collect_list("rating")).collect()}
