@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from reelstats.operators import aggregates, joins, ranking
+from reelstats.operators import aggregates, joins, ranking, running
 from reelstats.plans import history
 from tests.helpers import multiset
 
@@ -86,3 +86,11 @@ def test_current_ratings_rule_and_merge(spark):
     assert got == {(1, 10): (4.0, 200, 3), (1, 11): (4.5, 50, 2), (2, 10): (1.0, -1, 2)}
     merged = history.merge_current_ratings(history.current_ratings(df.where("ts <= 100")), df.where("ts > 100"))
     assert multiset(merged.collect()) == multiset(history.current_ratings(df).collect())
+
+
+def test_totals_over_placed_rows_leave_them_in_their_ranges(spark):
+    rows = spark.range(2000).selectExpr("id % 3 AS user_id", "id AS ts")
+    placed = running.in_ranges(rows, "user_id", "ts").withColumn("_part", F.col("_part") + 100).checkpoint()
+    found = running.with_running(placed, "user_id", "ts", [("last_ts", "max", "ts")]).collect()
+    assert multiset([(r.user_id, r.ts, r["_part"]) for r in found]) == multiset([tuple(r) for r in placed.collect()])
+    assert all(r.last_ts == (r.ts - 3 if r.ts > 2 else None) for r in found)
