@@ -101,29 +101,38 @@ def chain_shares(scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray, tr
     return shares / shares.sum(axis=1, keepdims=True), changes
 
 
-def _training_chains(sample: pd.DataFrame, languages: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Chains of words cut from the sample, some spliced from two languages: feature buckets, their counts per word, and labels."""
+def _training_chains(sample: pd.DataFrame, languages: list[str]) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray, np.ndarray]:
+    """Chains of words cut from the sample, some spliced from two languages: the different words' features, each place's word and label.
+
+    A word's feature buckets are kept once, however often it is drawn, as a text without blanks is one word with very many.
+    """
     draw, hasher = np.random.default_rng(5), texts.SpanHasher()
-    by_language: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in languages]
+    numbers: dict[int, int] = {}
+    features = [(np.zeros(0, np.int32), np.zeros(0, np.int64))]
+    by_language: list[list[np.ndarray]] = [[] for _ in languages]
     for text, language in zip(sample["text"], sample["lang"], strict=True):
         for _, _, data, offsets in texts.text_blocks(pa.array([text])):
             data, starts, ends, _ = letter_words(data, offsets)
             if len(starts):
                 first = draw.integers(0, max(1, len(starts) - 8 * TRAINING_CHAIN))
-                kept = slice(first, first + 8 * TRAINING_CHAIN)
-                buckets, counts = word_features(data, starts[kept], ends[kept], hasher)
-                by_language[languages.index(language)].append((np.split(buckets, np.cumsum(counts)[:-1]), counts))
-    chains, labels = [], []
+                starts, ends = (side[first : first + 8 * TRAINING_CHAIN] for side in (starts, ends))
+                keys = hasher(data, starts, ends).tolist()
+                new = {key: k for k, key in enumerate(keys) if key not in numbers}
+                numbers |= {key: len(numbers) + k for k, key in enumerate(new)}
+                places = list(new.values())
+                features.append(word_features(data, starts[places], ends[places], hasher))
+                by_language[languages.index(language)].append(np.array([numbers[key] for key in keys]))
+    chains, labels = [np.zeros(0, np.int64)], []
     usable = [k for k, found in enumerate(by_language) if found]
     for k in range(TRAINING_CHAINS if usable else 0):
         change = draw.integers(1, TRAINING_CHAIN) if k % 2 else TRAINING_CHAIN
         for size in (change, TRAINING_CHAIN - change):
             language = int(draw.choice(usable))
-            words, _ = by_language[language][draw.integers(len(by_language[language]))]
-            first = draw.integers(0, len(words))
-            chains += [words[(first + i) % len(words)] for i in range(size)]
+            words = by_language[language][draw.integers(len(by_language[language]))]
+            chains.append(words[(draw.integers(0, len(words)) + np.arange(size)) % len(words)])
             labels += [language] * int(size)
-    return np.concatenate(chains) if chains else np.zeros(0, np.int32), np.array([len(c) for c in chains], np.int64), np.array(labels, np.int64)
+    buckets, counts = (np.concatenate(parts) for parts in zip(*features, strict=True))
+    return (buckets, counts), np.concatenate(chains), np.array(labels, np.int64)
 
 
 def fit_languages(documents: DataFrame, *, language_column: str = "lang", id_column: str = "doc_id", text_column: str = "text") -> LanguageModel:
@@ -135,10 +144,10 @@ def fit_languages(documents: DataFrame, *, language_column: str = "lang", id_col
     labels = rows.select(id_column, F.col(language_column).alias("lang"))
     sample = labelled_sample(rows.select(id_column, F.col(text_column).alias("text")), labels, SAMPLE_DOCUMENTS, id_column).select("text", "lang").toPandas()
     languages = sorted(sample["lang"].unique())
-    buckets, counts, labels_of = _training_chains(sample, languages)
-    if not len(counts):
+    (buckets, counts), words, labels_of = _training_chains(sample, languages)
+    if not len(words):
         return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0)), np.zeros((0, 0)))
-    n, size = len(counts), len(languages)
+    n, size = len(words), len(languages)
     weights, transitions = np.zeros((1 << BUCKET_BITS, size)), np.zeros((size, size))
     starts = np.arange(0, n, TRAINING_CHAIN)
     lengths = np.full(len(starts), TRAINING_CHAIN)
@@ -147,9 +156,9 @@ def fit_languages(documents: DataFrame, *, language_column: str = "lang", id_col
     seen_changes = truth[np.flatnonzero(inner) - 1].T @ truth[inner]
     squares, change_squares = np.full(weights.shape, 1e-8), np.full(transitions.shape, 1e-8)
     for _ in range(STEPS):
-        shares, changes = chain_shares(word_scores(buckets, counts, weights), starts, lengths, transitions)
-        error = np.repeat(shares - truth, counts, axis=0) / n
-        gradient = np.stack([np.bincount(buckets, error[:, k], len(weights)) for k in range(size)], axis=1) + 1e-7 * weights
+        shares, changes = chain_shares(word_scores(buckets, counts, weights)[words], starts, lengths, transitions)
+        errors = [np.bincount(words, error, len(counts)) / n for error in (shares - truth).T]
+        gradient = np.stack([np.bincount(buckets, np.repeat(error, counts), len(weights)) for error in errors], axis=1) + 1e-7 * weights
         change_gradient = (changes - seen_changes) / n
         squares += gradient**2
         change_squares += change_gradient**2

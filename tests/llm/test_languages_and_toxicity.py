@@ -121,3 +121,9 @@ def test_language_training_draws_enough_words():
     sample = pd.DataFrame({"text": [words(k, 200, s) for k, s in enumerate(SYLLABLES.values())], "lang": list(SYLLABLES)})
     _, counts, labels = language._training_chains(sample, sorted(SYLLABLES))
     assert len(counts) == len(labels) >= 190_000
+
+
+def test_language_training_keeps_the_features_of_a_long_word_once():
+    sample = pd.DataFrame({"text": ["z" * 20_000, "ka lo " * 100], "lang": ["aa", "bb"]})
+    (buckets, counts), chained, _ = language._training_chains(sample, ["aa", "bb"])
+    assert len(counts) == 3 and len(buckets) == counts.sum() < 50_000 and (chained == 0).sum() > 50_000
