@@ -83,20 +83,22 @@ def skew_safe_join(
     salt_buckets: int = SALT_BUCKETS,
     salt: bool | None = None,
 ) -> DataFrame:
-    """Equi-join (``inner`` or ``left``) of a large fact table to a dimension table on ``key``.
+    """Equi-join (``inner``, ``left`` or ``left_anti``) of a large fact table to a dimension table on ``key``.
 
     When the measured dimension fits under ``broadcast_limit_bytes`` it is
     broadcast and the facts never shuffle. Otherwise the hot keys must be
     split. With ``salt`` None this is left to adaptive execution when it is on
     (it splits an oversized join partition from the shuffle's own statistics,
-    with no extra pass over the facts); with ``salt`` True, or when adaptive
+    with no extra pass over the facts), and the facts stream past the dimension's
+    rows unsorted, as sorting a hot key's rows would take memory in proportion to
+    them; with ``salt`` True, or when adaptive
     skew handling is off, the keys holding a large share of the facts are
     found, their fact rows are spread over ``salt_buckets`` salts by a hash of
     the row and its position, and their dimension rows are copied once per
     salt; all other keys join on salt 0.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
+    if how not in ("inner", "left", "left_anti"):
+        raise ValueError(f"how must be 'inner', 'left' or 'left_anti', not {how!r}")
     _, size = estimated_bytes(dims)
     if size <= broadcast_limit_bytes:
         return facts.join(F.broadcast(dims), key, how)
@@ -105,7 +107,7 @@ def skew_safe_join(
     if not salt:
         # Adaptive execution only splits joins whose sides are both shuffled for
         # the join itself, which an aggregate keyed alike would not be.
-        return facts.join(dims.checkpoint(), key, how)
+        return facts.join(dims.checkpoint().hint("shuffle_hash"), key, how)
     hot = hot_keys(facts, key)
     if not hot:
         return facts.join(dims, key, how)

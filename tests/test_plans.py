@@ -9,6 +9,7 @@ import io
 import pytest
 
 from reelstats import queries as q
+from reelstats.operators.joins import skew_safe_join
 from reelstats.plans import rankings, storage
 from reelstats.sources import tables
 from tests.conftest import scratch_dir
@@ -114,3 +115,11 @@ def test_december_analysis_over_pruned_partitions(spark, folder):
     pruned = rankings.top_rated_in_month(december, movies, k=None).collect()
     full = rankings.top_rated_in_month(ratings, movies, k=None).collect()
     assert pruned == full
+
+
+def test_a_large_dimension_is_joined_without_sorting_the_facts(spark, folder):
+    ratings, movies = tables.read_ratings(spark, f"{folder}/ratings.parquet"), tables.read_movies(spark, f"{folder}/movies.parquet")
+    for how in ("inner", "left"):
+        joined = skew_safe_join(ratings, movies, "movie_id", how, broadcast_limit_bytes=0)
+        assert "ShuffledHashJoin" in plan_of(joined) and "Sort" not in plan_of(joined)
+        assert sorted(map(str, joined.collect())) == sorted(map(str, ratings.join(movies, "movie_id", how).collect()))
