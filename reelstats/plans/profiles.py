@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.time import epoch_to_local_date, epoch_to_local_time, epoch_to_month, epoch_to_year
-from reelstats.operators.joins import ids_with
+from reelstats.operators.joins import ids_with, skew_safe_join
 
 
 def _known_ts():
@@ -82,14 +82,12 @@ def movie_ratings_by_year(ratings: DataFrame, tz: str = "UTC") -> DataFrame:
 def orphan_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Rated movie ids the catalog does not list: movie_id, n_ratings, n_users.
 
-    Ratings are aggregated per movie first; only those rows meet the catalog ids.
+    Ratings of listed movies are left out before anything is counted, so a movie that holds much of the table
+    is neither sorted nor grouped for it.
     """
-    per_movie = ratings.groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("n_ratings"), F.count_distinct("user_id").alias("n_users")
-    )
-    return per_movie.join(ids_with(movies), "movie_id", "left_anti").orderBy(
-        F.desc("n_ratings"), F.asc("movie_id")
-    )
+    orphans = skew_safe_join(ratings.select("movie_id", "user_id"), ids_with(movies), "movie_id", "left_anti")
+    per_movie = orphans.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"), F.count_distinct("user_id").alias("n_users"))
+    return per_movie.orderBy(F.desc("n_ratings"), F.asc("movie_id"))
 
 
 def unrated_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:

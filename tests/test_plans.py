@@ -123,3 +123,12 @@ def test_a_large_dimension_is_joined_without_sorting_the_facts(spark, folder):
         joined = skew_safe_join(ratings, movies, "movie_id", how, broadcast_limit_bytes=0)
         assert "ShuffledHashJoin" in plan_of(joined) and "Sort" not in plan_of(joined)
         assert sorted(map(str, joined.collect())) == sorted(map(str, ratings.join(movies, "movie_id", how).collect()))
+
+
+def test_ratings_of_listed_movies_are_not_sorted_to_find_orphans(spark, folder):
+    # Stands for a catalog that Spark would not broadcast by itself.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in plan_of(q.orphan_ratings(spark, folder))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
