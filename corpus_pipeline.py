@@ -29,8 +29,13 @@ COPIED_SHARE = 0.5
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """Whole documents as one column `doc`, beside their text: operators pass it through like an id, so no join is needed afterwards."""
-    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text")
+    """The text of documents, and all else as one column `doc`: operators pass both through, so no join is needed afterwards."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("doc"), "text")
+
+
+def _unpacked(found: DataFrame, columns: list[str], doc: str) -> DataFrame:
+    """Documents with their former columns again."""
+    return found.select(*[F.col("text" if c == "text" else f"{doc}.`{c}`") for c in columns])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,8 +46,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     model = fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(_packed(docs), model, id_column="doc")
-    return found.where((F.col("language") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SHARE)).select("doc.*")
+    found = identify_languages(_packed(docs), model, id_column="doc", keep_text=True)
+    return _unpacked(found.where((F.col("language") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SHARE)), docs.columns, "doc")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -54,9 +59,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold a ten-word passage of the benchmark, or consist by half of a whole shorter item."""
-    found = benchmark_overlap(_packed(docs), spark.read.parquet(f"{folder}/benchmark.parquet"), window_words=PASSAGE_WORDS, id_column="doc")
+    found = benchmark_overlap(_packed(docs), spark.read.parquet(f"{folder}/benchmark.parquet"), window_words=PASSAGE_WORDS, id_column="doc", keep_text=True)
     n_hits = F.size("hits")
-    return found.where((n_hits < PASSAGE_WORDS) & (n_hits <= COPIED_SHARE * F.col("n_words"))).select("id.*")
+    return _unpacked(found.where((n_hits < PASSAGE_WORDS) & (n_hits <= COPIED_SHARE * F.col("n_words"))), docs.columns, "id")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -69,7 +74,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """(doc_id, ids, n_tokens, restorable): SentencePiece ids, and whether they decode to the very text."""
     model = pieces.load_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     digest = F.xxhash64(F.coalesce("text", F.lit("")))
-    coded = pieces.decode_pieces(pieces.encode_pieces(docs.withColumn("digest", digest), model, kept=("doc_id", "digest")), model)
+    coded = pieces.encode_pieces(docs.withColumn("digest", digest), model, kept=("doc_id", "digest"), decoded=True)
     return coded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), (F.xxhash64("decoded") == F.col("digest")).alias("restorable"))
 
 

@@ -22,6 +22,7 @@ WINDOW_WORDS = 10
 PATTERN_BYTES = 32 << 20
 """Most bytes of passages that are searched for, and sent to tasks, at once."""
 STRETCH_BYTES = 512
+BLOCK_BYTES = 1 << 18
 TABLE_BITS = 20
 BLANK = ord(" ")
 
@@ -128,7 +129,7 @@ def searcher(items: dict[bytes, list[str]], keep_text: bool) -> Callable[[Iterat
         sets = [PatternSet(group) for group in length_classes(list(items))]
         spare = np.zeros(8 + max((s.length for s in sets), default=0), np.uint8)
         for batch in batches:
-            for row, end, data, offsets in texts.text_blocks(batch.column(1)):
+            for row, end, data, offsets in texts.text_blocks(batch.column(1), BLOCK_BYTES):
                 out, places = spaced_words(data, offsets)
                 blanks = np.flatnonzero(out == BLANK)
                 first_blank = np.searchsorted(blanks, places)
@@ -158,13 +159,14 @@ def searcher(items: dict[bytes, list[str]], keep_text: bool) -> Callable[[Iterat
     return search
 
 
-def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, *, window_words: int = WINDOW_WORDS, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id") -> DataFrame:
+def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, *, window_words: int = WINDOW_WORDS, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", keep_text: bool = False) -> DataFrame:
     """(id, n_words, hits, items) per document row: which words lie in passages of which benchmark items.
 
     Words are runs of digits, letters (A-Z lower-cased) and characters beyond ASCII. A passage is
     `window_words` consecutive words of an item, or all words of a shorter item. `hits` are word
     positions from 0; `items` are item ids as sorted strings. Null and wordless texts have no hits,
     items without an id mark words but are not listed, and repeated document rows each return a row.
+    With `keep_text` the text follows the id.
 
     Benchmarks beyond PATTERN_BYTES of passages are searched for in several passes over the
     documents, each with a bounded part of the passages.
@@ -182,5 +184,5 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, *, window_word
     )
     for k in range(n_parts):
         part = passages.where(F.pmod(F.xxhash64("passage"), F.lit(n_parts)) == k).collect()
-        found = found.mapInArrow(searcher({bytes(row.passage): row["items"] for row in part}, keep_text=k < n_parts - 1), found.schema)
-    return found.drop("text")
+        found = found.mapInArrow(searcher({bytes(row.passage): row["items"] for row in part}, keep_text=keep_text or k < n_parts - 1), found.schema)
+    return found if keep_text else found.drop("text")

@@ -167,12 +167,13 @@ def fit_languages(documents: DataFrame, *, language_column: str = "lang", id_col
     return LanguageModel(languages, weights.astype(np.float32), transitions)
 
 
-def labeller(model: LanguageModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Arrow function that replaces the last column, a text, by its language, score and shares."""
+def labeller(model: LanguageModel, keep_text: bool = False) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Arrow function that replaces the last column, a text, by its language, score and shares, or adds them behind it."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, size = texts.SpanHasher(), len(model.languages)
         names = np.array([*model.languages, UNDETERMINED], dtype=object)
+        kept = None if keep_text else -1
         for batch in batches:
             column, means = pc.fill_null(batch.column(batch.num_columns - 1), ""), []
             for row, end, data, offsets in texts.text_blocks(column):
@@ -195,16 +196,16 @@ def labeller(model: LanguageModel) -> Callable[[Iterator[pa.RecordBatch]], Itera
             best = np.where(shares.any(axis=1), shares.argmax(axis=1), size) if size else np.zeros(len(batch), np.int64)
             found = [names[best], np.clip(shares.max(axis=1, initial=0), 0, 1), [dict(zip(model.languages, row, strict=True)) for row in shares.tolist()]]
             columns = [pa.array(found[0], pa.string()), pa.array(found[1]), pa.array([list(s.items()) for s in found[2]], pa.map_(pa.string(), pa.float64()))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], names=[*batch.schema.names[:-1], "language", "score", "shares"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:kept], *columns], names=[*batch.schema.names[:kept], "language", "score", "shares"])
 
     return label
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def identify_languages(documents: DataFrame, model: LanguageModel, *, id_column: str = "doc_id", text_column: str = "text", keep_text: bool = False) -> DataFrame:
     """(id, language, score, shares) per row: the language with most of the whole text's words, its share, and every language's.
 
-    Texts that are null or have no letter are `und` with score 0.
+    Texts that are null or have no letter are `und` with score 0. With `keep_text` the text follows the id.
     """
     rows = documents.select(id_column, text_column)
     added = [T.StructField("language", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("shares", T.MapType(T.StringType(), T.DoubleType()))]
-    return rows.mapInArrow(labeller(model), T.StructType([rows.schema[0], *added]))
+    return rows.mapInArrow(labeller(model, keep_text), T.StructType([*rows.schema[: 1 + keep_text], *added]))

@@ -92,13 +92,18 @@ def decoder(model: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return decode
 
 
-def encode_pieces(documents: DataFrame, model: bytes, *, kept: Sequence[str] = ("doc_id",), text_column: str = "text") -> DataFrame:
+def encode_pieces(documents: DataFrame, model: bytes, *, kept: Sequence[str] = ("doc_id",), text_column: str = "text", decoded: bool = False) -> DataFrame:
     """The `kept` columns and `ids`: the piece ids of every whole text, as the library's own encode gives them.
 
-    Null and empty texts have none; repeated rows each return a row.
+    Null and empty texts have none; repeated rows each return a row. With `decoded`, that column follows as `decode_pieces`
+    adds it, from the same Python process: a second one per task would hold the model and many texts once more.
     """
     rows = documents.select(*kept, text_column)
-    return rows.mapInArrow(encoder(model), T.StructType([*rows.schema[:-1], T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+    schema = T.StructType([*rows.schema[:-1], T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    encode, decode = encoder(model), decoder(model)
+    if decoded:
+        return rows.mapInArrow(lambda batches: decode(encode(batches)), T.StructType([*schema, T.StructField("decoded", T.StringType())]))
+    return rows.mapInArrow(encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:

@@ -85,7 +85,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's SentencePiece ids and of the text decoded from them."""
     model = pieces.load_model(_tokenizer("piece_bpe_32k.model"))
-    coded = pieces.decode_pieces(pieces.encode_pieces(_documents(spark, folder), model), model)
+    coded = pieces.encode_pieces(_documents(spark, folder), model, decoded=True)
     joined = F.concat_ws(",", F.col("ids").cast("array<string>"))
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(joined, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

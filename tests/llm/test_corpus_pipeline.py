@@ -53,3 +53,16 @@ def test_stages_with_odd_rows(spark, tmp_path):
         assert set(kept) <= set(found) and found.count(110) == kept.count(110) and 112 not in found and 101 not in found
         coded = corpus_pipeline.encode_documents(spark, docs, folder)
         assert coded.count() == len(found)
+
+
+def test_texts_pass_through_the_stages_once(spark, tmp_path, monkeypatch):
+    """A second copy of every text beside the first would double what each task holds."""
+    given = []
+    for name in ("identify_languages", "benchmark_overlap"):
+        operator = getattr(corpus_pipeline, name)
+        monkeypatch.setattr(corpus_pipeline, name, lambda docs, *args, operator=operator, **named: given.append(docs.schema) or operator(docs, *args, **named))
+    spark.createDataFrame([(1, words(500, 20))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = frame(spark, {1: words(1, 30), 2: words(2, 30)}, lang="aa")
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.drop_benchmark_documents):
+        assert sorted(stage(spark, docs, str(tmp_path)).collect()) == sorted(docs.collect())
+    assert [schema.simpleString().count("text:") for schema in given] == [1, 1]

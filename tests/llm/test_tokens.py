@@ -29,6 +29,8 @@ def test_pieces_are_those_of_the_library_and_decode_alike(spark, tokenizers):
         ids = library.encode(TEXTS[row.doc_id] or "")
         assert (row.ids, row.decoded) == (ids, library.decode(ids))
     assert pieces.encode_pieces(frame(spark, {}), model).count() == 0
+    at_once = pieces.encode_pieces(frame(spark, TEXTS), model, decoded=True)
+    assert sorted(at_once.collect()) == sorted(rows)
 
 
 def test_shards_hold_the_ids_in_order_of_documents(spark, tokenizers):
