@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.time import epoch_to_local_date, epoch_to_month, epoch_to_year
 from reelstats.operators.ranking import top_k_per_group
+from reelstats.operators.walks import long_run_shares
 
 
 def moves_between_movies(ratings: DataFrame) -> DataFrame:
@@ -43,23 +44,7 @@ def central_movies(ratings: DataFrame, follow: float = 0.85, precision: float =
     otherwise, and always where nobody went on, to any movie. The scores add up to 1. They are improved step by step
     until no score changes by more than ``precision`` of itself; each step's scores are checkpointed.
     """
-    moves = moves_between_movies(ratings).checkpoint()
-    onward = moves.where(F.col("next_movie_id").isNotNull())
-    going = onward.groupBy("movie_id").agg(F.sum("n_users").alias("n_going"))
-    ways = onward.join(going, "movie_id").select("movie_id", "next_movie_id", (F.col("n_users") / F.col("n_going")).alias("share")).checkpoint()
-    movies = moves.select("movie_id").distinct().checkpoint()
-    n_movies = movies.count()
-    scores = movies.withColumn("score", F.lit(1.0 / max(n_movies, 1)))
-    change = 1.0 if n_movies else 0.0
-    while change > precision:
-        arriving = scores.join(ways, "movie_id").select(F.col("next_movie_id").alias("movie_id"), (F.col("score") * F.col("share")).alias("arrived"), F.lit(0.0).alias("before"))
-        staying = scores.select("movie_id", F.lit(0.0).alias("arrived"), F.col("score").alias("before"))
-        step = arriving.unionByName(staying).groupBy("movie_id").agg(F.sum("arrived").alias("arrived"), F.sum("before").alias("before")).checkpoint()
-        anywhere = (1 - follow * step.agg(F.sum("arrived")).first()[0]) / n_movies
-        score = follow * F.col("arrived") + anywhere
-        change = step.agg(F.max(F.abs(score - F.col("before")) / score)).first()[0]
-        scores = step.select("movie_id", score.alias("score"))
-    return scores
+    return long_run_shares(moves_between_movies(ratings).checkpoint(), follow, precision)
 
 
 def user_retention_by_cohort(ratings: DataFrame, tz: str = "UTC") -> DataFrame:

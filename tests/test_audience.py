@@ -11,6 +11,7 @@ import pytest
 
 from reelstats import queries as q
 from reelstats import schemas
+from reelstats.operators import walks
 from reelstats.plans import audience
 from tests.conftest import tables_folder
 
@@ -77,3 +78,12 @@ def test_central_movies_without_moves_are_equal(spark):
     ratings = spark.createDataFrame([(1, 5, 3.0, 9), (2, 6, 3.0, 9), (None, 7, 3.0, 9), (3, 8, 3.0, 0)], schemas.RATINGS)
     assert sorted(map(tuple, audience.central_movies(ratings).collect())) == [(5, 0.5), (6, 0.5)]
     assert audience.central_movies(ratings.limit(0)).count() == 0
+
+
+def test_a_walk_that_settles_slowly_goes_over_many_small_blocks(spark):
+    # Made-up moves: most users go to and fro between movies 1 and 2.
+    moves = {(1, 2): 9, (2, 1): 8, (2, 4): 1, (3, 1): 2, (4, 3): 1}
+    rows = [(a, b, n) for (a, b), n in moves.items()] + [(1, None, 3), (5, None, 1)]
+    table = spark.createDataFrame(rows, "movie_id bigint, next_movie_id bigint, n_users bigint")
+    found = {r.movie_id: r.score for r in walks.long_run_shares(table, 0.85, 1e-3, block_movies=1).collect()}
+    assert found == pytest.approx(walk_shares(moves, range(1, 6)), rel=0.01)
