@@ -9,7 +9,6 @@ Every genre name in use has a feature of its own.
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,16 +18,14 @@ from reelstats.plans.genres import user_genre_preferences
 
 def user_genre_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """One row per user: user_id and ``features``, a vector with the user's leaning for each genre, in order of the names."""
-    prefs = user_genre_preferences(ratings, movies).checkpoint()
-    overall = prefs.groupBy("user_id").agg(
-        (F.sum(F.col("avg_rating") * F.col("n_ratings")) / F.sum("n_ratings")).alias("_user_avg")
+    prefs = user_genre_preferences(ratings, movies).drop("share").checkpoint()
+    genres = sorted(r.genre for r in prefs.select("genre").distinct().collect())
+    by_user = prefs.groupBy("user_id").agg(
+        (F.sum(F.col("avg_rating") * F.col("n_ratings")) / F.sum("n_ratings")).alias("_user_avg"),
+        F.map_from_entries(F.collect_list(F.struct("genre", "avg_rating"))).alias("_by_genre"),
     )
-    numbered = StringIndexer(inputCol="genre", outputCol="_number", stringOrderType="alphabetAsc").fit(prefs)
-    last = max(len(numbered.labels), 1) - 1
-    leanings = numbered.transform(prefs).join(overall, "user_id").select("user_id", F.col("_number").cast("int").alias("place"), (F.col("avg_rating") - F.col("_user_avg")).alias("lean"))
-    by_place = leanings.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("place", "lean"))).alias("by_place"))
-    filled = F.transform(F.sequence(F.lit(0), F.lit(last)), lambda k: F.coalesce(F.element_at("by_place", k), F.lit(0.0)))
-    return by_place.select("user_id", array_to_vector(filled).alias("features"))
+    leanings = [F.coalesce(F.element_at("_by_genre", F.lit(genre)) - F.col("_user_avg"), F.lit(0.0)) for genre in genres]
+    return by_user.select("user_id", array_to_vector(F.array(*leanings or [F.lit(0.0)])).alias("features"))
 
 
 def taste_clusters(ratings: DataFrame, movies: DataFrame, k: int = 8, max_iter: int = 1000, seed: int = 7) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import random
 
 import numpy as np
@@ -87,3 +89,9 @@ def test_each_genre_has_its_own_feature(spark):
     ratings = spark.createDataFrame([(1, 0, 5.0, 9), (1, 1, 1.0, 9), (2, 2, 3.0, 9)], "user_id bigint, movie_id bigint, rating double, ts bigint")
     found = {r.user_id: r.features.toArray().tolist() for r in taste.user_genre_features(ratings, movies).collect()}
     assert found == {1: [2.0, 0.0, -2.0], 2: [0.0, 0.0, 0.0]}
+
+
+def test_features_are_gathered_without_a_join(structured):
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        taste.user_genre_features(*structured).explain()
+    assert "Aggregate" in plan.getvalue() and "Join" not in plan.getvalue()
